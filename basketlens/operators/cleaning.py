@@ -40,7 +40,11 @@ def clean_orders(orders: DataFrame) -> DataFrame:
 
     Adds the three postal columns to every column of the deduplicated orders.
     """
-    deduped = dedupe_orders(orders)
+    return with_postal_columns(dedupe_orders(orders))
+
+
+def with_postal_columns(deduped: DataFrame) -> DataFrame:
+    """Add ``postal_code_clean``, ``postal_code_valid`` and ``psc_fixed`` to deduplicated orders."""
     clean = postal.clean_code(F.col("postal_code"))
     return (deduped
             .withColumn("postal_code_clean", clean)
@@ -91,9 +95,10 @@ def clean_lines(orders: DataFrame, items: DataFrame, keep: list[str] | None = No
     null currency and month and a rate of 1.  Only the three order columns the
     pricing needs cross the join.
     """
-    order_side = (dedupe_orders(orders)
-                  .select(F.col("pk_sales_order"), F.col("currency"), F.col("currency_rate"),
-                          F.col("created_at")))
+    # keep-first carries every column it keeps through its aggregate, so the
+    # order side is narrowed to what pricing needs before deduplicating
+    narrow = orders.select("pk_sales_order", "currency", "currency_rate", "created_at", ROW_POSITION)
+    order_side = keep_first(narrow, ["pk_sales_order"]).drop(ROW_POSITION)
     joined = dedupe_items(items).join(order_side, F.col("fk_sales_order") == F.col("pk_sales_order"), "left")
     columns = CLEAN_LINE_COLUMNS + [c for c in (keep or []) if c not in CLEAN_LINE_COLUMNS]
     return price_lines(joined).select(*columns)

@@ -100,6 +100,11 @@ def monthly_margin(lines: DataFrame) -> DataFrame:
     """
     grouped = (paid_lines(lines).groupBy("fk_item", "month")
                .agg(F.sum("revenue_eur").alias("rev"), F.sum("cost_eur").alias("cost")))
+    return monthly_margin_columns(grouped)
+
+
+def monthly_margin_columns(grouped: DataFrame) -> DataFrame:
+    """Round per-(product, month) revenue and cost sums (``rev``, ``cost``) into the report."""
     return grouped.select(
         "fk_item", "month", numbers.round_to(F.col("rev"), 4).alias("total_revenue_eur"),
         numbers.round_to(F.col("cost"), 4).alias("total_cost_eur"),
