@@ -160,3 +160,9 @@ def geo_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_cities_by_orders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return geo.top_cities_by_orders(SalesInputs(spark, data_dir).enriched, k)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 3, history: int = 12) -> DataFrame:
+    """Next ``horizon`` months of sold quantity per product from a linear trend over ``history`` months."""
+    from basketlens.operators import forecast
+    return forecast.demand_forecast(SalesInputs(spark, data_dir).lines, horizon, history)
