@@ -182,7 +182,71 @@ WITH k AS (SELECT order_id, min(loaded_at) AS first_key FROM shop_orders GROUP B
            FROM t GROUP BY loaded_at)
 SELECT *, sum(rows) OVER (ORDER BY loaded_at) AS cumulative_rows FROM p"""
 
+PARSE_GEOCODER_RESPONSES = r"""
+WITH r AS (SELECT DISTINCT country_code, psc_fixed, body FROM geocoder_responses),
+f AS (SELECT country_code, psc_fixed,
+             CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN json_extract(body, '$[0]') END AS j
+      FROM r),
+p AS (SELECT country_code, psc_fixed,
+             TRY_CAST(json_extract_string(j, '$.lat') AS DOUBLE) AS lat,
+             TRY_CAST(json_extract_string(j, '$.lon') AS DOUBLE) AS lon,
+             coalesce(nullif(json_extract_string(j, '$.address.city'), ''),
+                      nullif(json_extract_string(j, '$.address.town'), ''),
+                      nullif(json_extract_string(j, '$.address.village'), ''),
+                      nullif(json_extract_string(j, '$.address.municipality'), ''),
+                      regexp_replace(split_part(json_extract_string(j, '$.display_name'), ',', 1),
+                                     '^\s+|\s+$', '', 'g')) AS city,
+             coalesce(json_extract_string(j, '$.address.state'), '') AS region
+      FROM f),
+q AS (SELECT *, lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)
+                AND city IS NOT NULL AS ok FROM p)
+SELECT country_code, psc_fixed, CASE WHEN ok THEN city END AS city, CASE WHEN ok THEN region END AS region,
+       CASE WHEN ok THEN lat END AS latitude, CASE WHEN ok THEN lon END AS longitude,
+       CASE WHEN ok THEN 'nominatim' ELSE 'not_found' END AS source
+FROM q"""
+
+CLEANING_REPORT = SALES_PRELUDE + """
+SELECT 'duplicate_orders' AS metric, CAST(count(*) - count(DISTINCT pk_sales_order) AS DECIMAL(20,1)) AS value
+FROM sales_order
+UNION ALL SELECT 'duplicate_items', count(*) - count(DISTINCT pk_sales_order_item) FROM sales_order_item
+UNION ALL SELECT 'invalid_postal_codes', count(*) FILTER (WHERE NOT postal_code_valid) FROM k_orders
+UNION ALL SELECT 'null_postal_codes', count(*) FILTER (WHERE postal_code IS NULL) FROM d_orders
+UNION ALL SELECT 'null_products', count(*) FILTER (WHERE fk_item IS NULL) FROM first_items
+UNION ALL SELECT 'zero_price_lines', count(*) FILTER (WHERE price_eur = 0) FROM lines
+UNION ALL SELECT 'lines', count(*) FROM lines
+UNION ALL SELECT 'zero_price_pct', round(100.0 * count(*) FILTER (WHERE price_eur = 0) / count(*), 1) FROM lines"""
+
+CHECK_VIOLATIONS = """
+WITH checks AS (
+    SELECT 'categories' AS table_name, 'name' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE name IS NULL) AS violations FROM categories
+    UNION ALL SELECT 'categories', 'name', 'max_len', count(*) FILTER (WHERE length(name) > 255) FROM categories
+    UNION ALL SELECT 'product_changes', 'product_name', 'max_len', count(*) FILTER (WHERE length(product_name) > 255) FROM product_changes
+    UNION ALL SELECT 'customers', 'full_name', 'not_null', count(*) FILTER (WHERE full_name IS NULL) FROM customers
+    UNION ALL SELECT 'customers', 'email', 'not_null', count(*) FILTER (WHERE email IS NULL) FROM customers
+    UNION ALL SELECT 'customers', 'registered_at', 'not_null', count(*) FILTER (WHERE registered_at IS NULL) FROM customers
+    UNION ALL SELECT 'customers', 'full_name', 'max_len', count(*) FILTER (WHERE length(full_name) > 255) FROM customers
+    UNION ALL SELECT 'customers', 'email', 'max_len', count(*) FILTER (WHERE length(email) > 255) FROM customers
+    UNION ALL SELECT 'address_changes', 'customer_id', 'not_null', count(*) FILTER (WHERE customer_id IS NULL) FROM address_changes
+    UNION ALL SELECT 'address_changes', 'street', 'max_len', count(*) FILTER (WHERE length(street) > 255) FROM address_changes
+    UNION ALL SELECT 'address_changes', 'city', 'max_len', count(*) FILTER (WHERE length(city) > 100) FROM address_changes
+    UNION ALL SELECT 'address_changes', 'region', 'max_len', count(*) FILTER (WHERE length(region) > 100) FROM address_changes
+    UNION ALL SELECT 'address_changes', 'postal_code', 'max_len', count(*) FILTER (WHERE length(postal_code) > 20) FROM address_changes
+    UNION ALL SELECT 'address_changes', 'country_code', 'max_len', count(*) FILTER (WHERE length(country_code) > 10) FROM address_changes
+    UNION ALL SELECT 'shop_orders', 'customer_id', 'not_null', count(*) FILTER (WHERE customer_id IS NULL) FROM shop_orders
+    UNION ALL SELECT 'shop_orders', 'ordered_at', 'not_null', count(*) FILTER (WHERE ordered_at IS NULL) FROM shop_orders
+    UNION ALL SELECT 'shop_orders', 'status', 'allowed', count(*) FILTER (WHERE status IS NOT NULL AND status NOT IN
+        ('pending', 'confirmed', 'shipped', 'delivered', 'cancelled', 'returned')) FROM shop_orders
+    UNION ALL SELECT 'order_lines', 'order_id', 'not_null', count(*) FILTER (WHERE order_id IS NULL) FROM order_lines
+    UNION ALL SELECT 'order_lines', 'product_id', 'not_null', count(*) FILTER (WHERE product_id IS NULL) FROM order_lines
+    UNION ALL SELECT 'order_lines', 'quantity', 'not_null', count(*) FILTER (WHERE quantity IS NULL) FROM order_lines
+    UNION ALL SELECT 'order_lines', 'unit_price', 'not_null', count(*) FILTER (WHERE unit_price IS NULL) FROM order_lines
+    UNION ALL SELECT 'order_lines', 'quantity', 'positive', count(*) FILTER (WHERE quantity <= 0) FROM order_lines)
+SELECT * FROM checks WHERE violations > 0"""
+
 QUERIES: dict[str, str] = {
+    "parse_geocoder_responses": PARSE_GEOCODER_RESPONSES,
+    "cleaning_report": CLEANING_REPORT,
+    "check_violations": CHECK_VIOLATIONS,
     "dedupe_orders": DEDUPE_ORDERS,
     "clean_orders": CLEAN_ORDERS,
     "dedupe_items": DEDUPE_ITEMS,
