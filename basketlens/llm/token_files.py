@@ -8,41 +8,68 @@ bits, and the bit offset of every 256th token.  Each block can be decoded on its
 
 from __future__ import annotations
 
+import re
+from functools import lru_cache
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from tokenizers import Tokenizer
 
 from basketlens.llm.huffman import Codebook, code_lengths
 from basketlens.llm.storage import stored
 from basketlens.llm.wordhash import pieces
 
 BLOCK_TOKENS = 1 << 18
-#: Distinct pieces of text whose ids a task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Distinct parts of text whose ids a worker remembers; it looks up later ones each time anew.
+REMEMBERED = 600_000
 LIMIT_BITS = 18
 
 _BLOCK = "part int, before long, n_tokens long, doc_ids array<long>, lengths array<long>"
 
 
+#: Words in Latin letters, with or without a tail of ASCII punctuation other than the apostrophe.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+_PROBES = ["Word", "word.", "É", "größe", "Año,", "ça!?", "x***", "straße_", "Ünï&&&", "a-", "THE", "ÿ<"]
+
+
 class _Encoder(dict):
     """Ids of texts, looked up by what stands between blanks and line feeds.
 
     No token reaches over a blank or a line feed, and normalisation treats characters alone,
-    so a text's ids are those of its parts.  Each distinct part is encoded once.
+    so a text's ids are those of its parts.  Each distinct part is encoded once.  Plain words
+    go straight to the tokenizer's model, which spares them its patterns; this is only done
+    where it gives the same ids on a few probes.
     """
 
     def __init__(self, path: str, end_id: int):
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_file(path)
         self.end_id = end_id
-        self.restart()
-
-    def restart(self) -> None:
-        self.clear()
+        self.plain = False
+        if self.tokenizer.pre_tokenizer is not None:
+            letters = {c for c in map(chr, range(0x21, 0x100)) if _PLAIN.fullmatch("a" + c) or _PLAIN.fullmatch(c)}
+            split = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c) for c in letters}
+            self.bytes = {c: found[0][0] if found else "" for c, found in split.items()}
+            self.plain = all(self._plain_ids(_PLAIN.fullmatch(x)) == self._slow_ids([x])[0] for x in _PROBES)
         self.pending: list[str] = []
-        self.ids, self.starts, self.sizes = np.array([self.end_id], np.uint32), np.zeros(1, np.int64), np.ones(1, np.int64)
+        self.ids, self.starts, self.sizes = np.array([end_id], np.uint32), np.zeros(1, np.int64), np.ones(1, np.int64)
+
+    def _slow_ids(self, parts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch(parts, add_special_tokens=False)]
+
+    def _plain_ids(self, found: re.Match) -> list[int]:
+        tokenize = self.tokenizer.model.tokenize
+        ids = [token.id for token in tokenize(found[1].lower().translate(self.bytes))]
+        return ids + [token.id for token in tokenize(found[2])] if found[2] else ids
+
+    def _new_ids(self, parts: list[str]) -> list[list[int]]:
+        if not self.plain:
+            return self._slow_ids(parts)
+        matches = list(map(_PLAIN.fullmatch, parts))
+        others = iter(self._slow_ids([part for part, found in zip(parts, matches) if not found]))
+        return [self._plain_ids(found) if found else next(others) for found in matches]
 
     def __missing__(self, part: str) -> int:
         self.pending.append(part)
@@ -51,29 +78,38 @@ class _Encoder(dict):
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text closed by the end id, and the number of ids per text."""
-        if len(self) > REMEMBERED:
-            self.restart()
         numbers, parts = [], []
         for text in texts:
             before = len(numbers)
             numbers.extend(map(self.__getitem__, filter(None, (text or "").replace("\n", " ").split(" "))))
             numbers.append(0)
             parts.append(len(numbers) - before)
-        if self.pending:
-            new = [x.ids for x in self.tokenizer.encode_batch(self.pending, add_special_tokens=False)]
-            self.pending = []
+        known, new_parts, self.pending = len(self.starts), self.pending, []
+        if new_parts:
+            new = self._new_ids(new_parts)
             sizes = np.fromiter(map(len, new), np.int64, len(new))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
-            self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in new)])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32)])
         numbers = np.array(numbers, np.int64)
         sizes = self.sizes[numbers]
         ends = np.cumsum(sizes)
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[numbers] - ends + sizes, sizes)]
         per_text = np.add.reduceat(sizes, np.cumsum([0, *parts[:-1]]))
+        if len(self) > REMEMBERED:
+            for part in new_parts:
+                del self[part]
+            self.ids = self.ids[:self.starts[known]] if new_parts else self.ids
+            self.starts, self.sizes = self.starts[:known], self.sizes[:known]
         return ids, per_text
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str, end_id: int) -> _Encoder:
+    """A worker keeps what it has encoded for its next task."""
+    return _Encoder(path, end_id)
+
+
 def _tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Blocks of plain ids in ascending doc_id, numbered by part and by the tokens before them there."""
 
@@ -85,7 +121,7 @@ def _tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
             ["part", "before", "n_tokens", "doc_ids", "lengths", "ids"])
 
     def tokenize(batches):
-        encoder, part, before, held = _Encoder(tokenizer, end_id), TaskContext.get().partitionId(), 0, ([], [], [])
+        encoder, part, before, held = _encoder(tokenizer, end_id), TaskContext.get().partitionId(), 0, ([], [], [])
         for batch in batches:
             for piece in pieces(batch, "text", 1 << 20):
                 ids, lengths = encoder.encode(piece.column("text").to_pylist())
