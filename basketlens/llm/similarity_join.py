@@ -6,11 +6,12 @@ shingles go first, so that passages which many documents share hardly ever lead
 candidate.  Documents with equal prefixes and sizes form one group; groups are paired
 by their prefixes, and the members of the remaining pairs are compared exactly.
 
-Only components are asked for, so candidates are taken in two steps.  First every
-group on a prefix element is compared with its first and its preceding group there,
-which is linear in the rows and links most copies.  Then all pairs that still lie in
-different components are compared; large families of copies are one component by then
-and are never paired among themselves.
+Only components are asked for, so candidates are taken in two steps.  First every group
+on a prefix element is compared with two others there: the one whose shingles are the most
+common, which in a family of copies is the one closest to their original, and the next
+more common one.  This is linear in the rows and links nearly all of a family.  Then all
+pairs that still lie in different components are compared, if enough of their prefixes is
+shared at all; a large family is one component by then and is not paired within itself.
 """
 
 from __future__ import annotations
@@ -92,40 +93,51 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
         rank = ranks.value
         for batch in batches:
             for piece in pieces(batch, "text"):
-                sizes, sums, xors, rows = [], [], [], []
+                sizes, sums, xors, common, rows = [], [], [], [], []
                 for s in shingle_sets(piece.column("text"), words):
                     n = len(s)
                     least_shared = -(-percent * n // 100)
-                    order = np.argsort(rank[(s % CELLS).astype(np.int64)], kind="stable")
+                    ranks_here = rank[(s % CELLS).astype(np.int64)]
+                    order = np.argsort(ranks_here, kind="stable")
                     total, xor = signature(s)
                     sizes.append(n), sums.append(total), xors.append(xor)
+                    common.append(float(ranks_here.mean()) if n else 0.0)
                     rows.append(s[order[:n - least_shared + 1]].view(np.int64))
                 ends = np.cumsum([0, *map(len, rows)])
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id"), *(pa.array(x, pa.int64()) for x in (sizes, sums, xors)),
+                    [piece.column("doc_id"), *(pa.array(x, pa.int64()) for x in (sizes, sums, xors)), pa.array(common),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rows), pa.int64()))],
-                    ["doc_id", "size", "node", "check", "prefix"])
+                    ["doc_id", "size", "node", "check", "common", "prefix"])
 
-    return docs.mapInArrow(prefix, "doc_id long, size long, node long, check long, prefix array<long>")
+    return docs.mapInArrow(prefix, "doc_id long, size long, node long, check long, common double, prefix array<long>")
 
 
-def _sets(docs: DataFrame, words: int) -> DataFrame:
-    """The whole set of each wanted node, from a document that has it."""
+def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """Whole sets by node, of at least the documents in ``wanted``.
+
+    A table of fixed size tells which ids may be wanted, so texts are not shuffled to find them.
+    """
+    known = np.zeros(CELLS * 8, bool)
+    cells = wanted.select(F.pmod(F.xxhash64("doc_id"), F.lit(len(known))).alias("cell")).distinct()
+    known[np.asarray(cells.toArrow().column("cell"), dtype=np.int64)] = True
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(known))
 
     def whole(batches):
+        known = np.unpackbits(shared.value).view(bool)
         for batch in batches:
+            batch = batch.filter(pa.array(known[np.asarray(batch.column("cell"), dtype=np.int64)]))
             for piece in pieces(batch, "text"):
                 sets = list(shingle_sets(piece.column("text"), words))
-                own = [signature(s)[0] == node.as_py() for s, node in zip(sets, piece.column("node"))]
-                found = pa.RecordBatch.from_arrays(
-                    [piece.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
-                yield found.filter(pa.array(own, pa.bool_()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([signature(s)[0] for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                    ["node", "shingles"])
 
-    return docs.select("node", "text").mapInArrow(whole, "node long, shingles binary")
+    return (docs.select("text", F.pmod(F.xxhash64("doc_id"), F.lit(len(known))).alias("cell"))
+            .mapInArrow(whole, "node long, shingles binary"))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose sets are similar enough, by exact comparison."""
+def _links(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those pairs (a, b) of nodes whose sets are similar enough, by exact comparison."""
 
     def compare(batches):
         for batch in batches:
@@ -137,8 +149,10 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-            .select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long"))
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = stored(_sets(docs, nodes.join(ends, "node", "left_semi"), words), "sets")
+    return stored(pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+                  .select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long").distinct(), "links")
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -160,52 +174,53 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Equal sets are one node of the link graph, named by a 64-bit signature.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = stored(_prefixes(docs, words, percent), "prefixes")
-    nodes = stored(rows.where("size > 0").groupBy("node", "size", "check").agg(F.min("doc_id").alias("doc_id")), "nodes")
-    keyed = stored(rows.join(nodes, ["doc_id", "node", "size", "check"], "left_semi").select("node", "size", "prefix")
-                   .withColumn("key", F.xxhash64("prefix")), "node-prefixes")
+    rows = stored(_prefixes(docs, words, percent).withColumn("group", F.xxhash64("size", "prefix")), "prefixes")
+    named = ["node", "size", "check", "group"]
+    nodes = stored(rows.where("size > 0").groupBy(*named).agg(F.min("doc_id").alias("doc_id")), "nodes")
 
-    # nodes with equal prefixes and sizes are one group, which its smallest node stands for
-    heads = keyed.groupBy("size", "key").agg(F.min("node").alias("group"))
-    members = stored(keyed.select("node", "size", "key").distinct().join(heads, ["size", "key"]).drop("key"), "groups")
+    # one document stands for all groups' members: copies, and sets with the prefix of a smaller node
+    heads = nodes.groupBy("group").agg(F.min("node").alias("node")).join(nodes.select("node", "doc_id"), "node")
+    others = stored(rows.select("doc_id").distinct().join(heads, "doc_id", "left_anti"), "other-members")
 
-    # the groups that meet on an element of their prefixes, in order of size
-    by_size = Window.partitionBy("element").orderBy("size", "group")
+    # the groups that meet on an element of their prefixes, the most common ones first
+    by_commonness = Window.partitionBy("element").orderBy(F.desc("common"), "group")
     meeting = stored(
-        keyed.join(heads.select(F.col("group").alias("node")), "node", "left_semi").dropDuplicates(["node"])
-        .select(F.col("node").alias("group"), "size", F.explode("prefix").alias("element"))
-        .withColumns({"first": F.first(F.struct("group", "size")).over(by_size),
-                      "before": F.lag(F.struct("group", "size")).over(by_size),
-                      "after": F.lead("group").over(by_size)})
-        .where("before is not null or after is not null").drop("after"), "meeting")
+        rows.join(others, "doc_id", "left_anti").select("group", "size", "common", F.explode("prefix").alias("element"))
+        .withColumns({"first": F.first(F.struct("group", "size")).over(by_commonness),
+                      "before": F.lag(F.struct("group", "size")).over(by_commonness), "after": F.lead("group").over(by_commonness)})
+        .where("before.group <> group or (before is null and after <> group)").drop("after", "common"), "meeting")
 
     near_in_size = f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)"
-    nearest = (meeting.where("before is not null")
-               .select("group", "size", F.explode(F.array("first", "before")).alias("other"))
+    nearest = (meeting.where("before is not null").select("group", "size", F.explode(F.array("first", "before")).alias("other"))
                .select(F.col("other.group").alias("a"), F.col("group").alias("b"), "size", F.col("other.size").alias("other_size"))
                .where(near_in_size))
-    within = members.where("node <> group").select(F.col("group").alias("a"), F.col("node").alias("b"))
-    pairs = stored(_ordered(nearest).unionByName(_ordered(within)).distinct(), "pairs")
-
-    # whole sets of all nodes that a comparison may need
-    wanted = (members.join(meeting.select("group").unionByName(within.select(F.col("a").alias("group"))).distinct(), "group", "left_semi")
-              .join(nodes.select("node", "doc_id"), "node").select("doc_id", "node"))
-    sets = stored(_sets(docs.join(stored(wanted, "wanted"), "doc_id"), words), "sets")
-    links = stored(_links(pairs, sets, percent), "links")
-
-    # members of different components that still meet on an element
+    near = _ordered(nearest).distinct()
+    members = nodes.select("node", "size", "group")
+    head = heads.select("group", F.col("node").alias("head"))
+    within = members.join(head, "group").select(F.col("head").alias("a"), F.col("node").alias("b"))
+    across = near.join(head.toDF("a", "head_a"), "a").join(head.toDF("b", "head_b"), "b").select(F.col("head_a").alias("a"), F.col("head_b").alias("b"))
+    pairs = stored(_ordered(across.unionByName(within)).distinct(), "pairs")
+    links = _links(pairs, docs, nodes, words, percent)
+
+    # members of different components that still meet on an element, or have one prefix;
+    # what two similar sets share beyond their prefixes is less than what they must share
     parts = connected_components(links)
-    spread = (meeting.select("element", "group").join(members, "group")
-              .join(parts, "node", "left").withColumn("part", F.coalesce("component", "node")))
+    several = members.groupBy("group").count().where("count > 1").select("group")
+    shared = meeting.groupBy("group").agg(F.count("*").alias("shared")).join(several, "group", "left_anti")
+    spread = (meeting.select("element", "group").unionByName(several.select(F.col("group").alias("element"), "group"))
+              .join(members.join(shared, "group", "left").join(parts, "node", "left"), "group")
+              .select("element", "node", "size", F.coalesce("shared", "size").alias("shared"), F.coalesce("component", "node").alias("part")))
     largest = (spread.groupBy("element", "part").agg(F.count("*").alias("n"))
                .groupBy("element").agg(F.count("*").alias("parts"), F.max_by("part", F.struct("n", "part")).alias("main"))
                .where("parts > 1").select("element", "main"))
-    apart = stored(spread.join(largest, "element").select("element", "node", "size", "part", "main"), "apart")
+    apart = stored(spread.join(largest, "element"), "apart")
+    enough = (f"least(shared, other_shared) > ceil({percent} * (size + other_size) / {100 + percent}) "
+              f"- ceil({percent} * greatest(size, other_size) / 100)")
     across = (apart.where("part <> main").select("element", F.col("node").alias("a"), F.col("part").alias("other_part"),
-                                                 F.col("size").alias("other_size"))
-              .join(apart.withColumnRenamed("node", "b"), "element").where("part <> other_part").where(near_in_size))
+                                                 F.col("size").alias("other_size"), F.col("shared").alias("other_shared"))
+              .join(apart.withColumnRenamed("node", "b"), "element").where("part <> other_part").where(near_in_size).where(enough))
     rest = stored(_ordered(across).distinct().join(pairs, ["a", "b"], "left_anti"), "other-pairs")
-    parts = connected_components(links.unionByName(_links(rest, sets, percent)))
+    parts = connected_components(links.unionByName(_links(rest, docs, nodes, words, percent)))
 
     placed = nodes.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
