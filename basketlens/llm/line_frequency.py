@@ -37,5 +37,6 @@ def without_site_boilerplate(pages: DataFrame, site: str = "source", ratio: floa
     joined = keyed.alias("k").join(common, F.expr("k.site <=> c.site"), "left").select("page", "lines")
     text = F.when(F.col("lines").isNull(), F.col("page.text")).otherwise(F.array_join(kept, "\n"))
     dropped = F.when(F.col("lines").isNull() | F.col("page.text").isNull(), 0).otherwise(F.size(lines) - F.size(kept))
+    done = joined.select("page", F.struct(text.alias("text"), dropped.cast("long").alias("dropped")).alias("result"))
     others = [F.col("page")[name].alias(name) for name in pages.columns if name not in ("text", "dropped_lines")]
-    return joined.select(*others, text.alias("text"), dropped.cast("long").alias("dropped_lines"))
+    return done.select(*others, F.col("result.text").alias("text"), F.col("result.dropped").alias("dropped_lines"))

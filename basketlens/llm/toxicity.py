@@ -138,7 +138,8 @@ def fit(texts: list[str], labels: list[int], share_toxic: float | None = None, l
     costs = cost * 0.5 / share[labels]
 
     # the probabilities come from scores of texts that the machine was not trained on
-    folds, held = np.arange(len(texts)) % 4, np.empty(len(texts))
+    folds, held = np.empty(len(texts), np.int64), np.empty(len(texts))
+    folds[np.argsort(labels, kind="stable")] = np.arange(len(texts)) % 4  # each with its share of both labels
     for fold in range(4):
         inside = folds != fold
         w = _support_vector_weights(rows[inside], signs[inside], costs[inside])
