@@ -30,14 +30,15 @@ def _non_empty(col: Column) -> Column:
 
 
 def _coordinate(text: Column) -> Column:
-    value = text.try_cast(T.DoubleType())
-    # 'NaN' and 'Infinity' parse as doubles but are not coordinates
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    # 'NaN', 'Infinity' and '1d' parse as doubles but are not coordinates
+    return F.when(text.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"), text.try_cast(T.DoubleType()))
 
 
 def parsed_place(body: Column) -> Column:
     """A struct(city, region, latitude, longitude, source) for one answer body."""
-    first = F.try_element_at(F.from_json(body, BODY, {"mode": "PERMISSIVE"}), F.lit(1))
+    # as the field of an object, text after the array makes the answer invalid
+    wrapped = F.from_json(F.concat(F.lit('{"results":'), body, F.lit("}")), T.StructType([T.StructField("results", BODY)]), {"mode": "PERMISSIVE"})
+    first = F.try_element_at(wrapped["results"], F.lit(1))
     address = first["address"]
     display = first["display_name"]
     head = F.regexp_replace(F.substring_index(display, ",", 1), r"(?U)^\s+|\s+$", "")

@@ -38,8 +38,12 @@ def round_to(col: Column, scale: int, precision: int = 18) -> Column:
 
 
 def percent(numerator: Column, denominator: Column, scale: int = 2) -> Column:
-    """``round(numerator / denominator * 100, scale)``; null when the denominator is 0 or null."""
-    ratio = numerator * F.lit(100) / denominator
+    """``round(numerator / denominator * 100, scale)``; null when the denominator is 0 or null.
+
+    Both are narrowed first: on the wide decimals of sums, Spark keeps only six digits
+    of a quotient, and rounding that once more can give a wrong last digit.
+    """
+    ratio = numerator.cast(dec(22, 6)) * F.lit(100) / denominator.cast(dec(22, 6))
     return F.when(denominator != 0, round_to(ratio, scale, 10))
 
 

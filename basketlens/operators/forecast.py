@@ -41,7 +41,8 @@ def demand_forecast(lines: DataFrame, horizon: int = 3, history: int = 12, last_
     monthly = monthly_quantity(lines)
     last = (monthly.agg(F.max("t")).scalar() if last_month is None else month_index(last_month))
     window = monthly.filter((F.col("t") > last - history) & (F.col("t") <= last))
-    products = window.select("fk_item").distinct()
+    # also products that did not sell in this time, whose forecast is 0
+    products = monthly.select("fk_item").distinct()
     grid = products.select("fk_item", F.explode(F.sequence(last - history + 1, last)).alias("t"))
     series = grid.join(window, ["fk_item", "t"], "left").withColumn(
         "y", F.coalesce(F.col("qty"), F.lit(0)).cast("double")).withColumn("x", (F.col("t") - last).cast("double"))

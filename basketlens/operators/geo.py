@@ -77,12 +77,12 @@ def geo_waterfall(keys: DataFrame, gazetteer: DataFrame, responses: DataFrame,
 def enrich_orders(cleaned_orders: DataFrame, lookup: DataFrame) -> DataFrame:
     """The orders_enriched table: every cleaned order with its resolved place.
 
-    ``lookup`` is the geo_waterfall result (one row per key).  Its size is bounded
-    by the postal code domain, so it is broadcast and the orders are not shuffled.
+    ``lookup`` is the geo_waterfall result (one row per key).  It is small unless country
+    codes are dirty, so adaptive execution decides by its measured size how to join it.
     """
-    places = F.broadcast(lookup.select(
+    places = lookup.select(
         F.col("postal_code_clean").alias("l_code"), F.col("country_code").alias("l_country"),
-        *PLACE_FIELDS, "source"))
+        *PLACE_FIELDS, "source")
     match = ((F.col("postal_code_clean") == F.col("l_code")) & (F.col("country_code") == F.col("l_country"))
              & F.col("postal_code_valid"))
     return cleaned_orders.join(places, match, "left").drop("l_code", "l_country")

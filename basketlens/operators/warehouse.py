@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.functions.keys import surrogate_key
+from basketlens.session import shared_dir
 from basketlens.sources import schemas
 
 # Declared column types and defaults of the shop tables.  A default of
@@ -61,29 +62,43 @@ def conform_table(df: DataFrame, table: str, load_ts) -> DataFrame:
     return df.select(*cols, *extra)
 
 
-def category_paths(categories: DataFrame, max_depth: int = 100) -> DataFrame:
-    """Root, depth and ' > '-joined path of every category.
+def category_paths(categories: DataFrame) -> DataFrame:
+    """Root, depth and ' > '-joined path of every category, however deep the tree.
 
-    The tree is walked top-down from the roots with a recursive query, so members
-    of a cycle and categories under a dangling parent are never reached and get
-    nulls.  ``max_depth`` bounds the recursion.
+    Each category first points to its parent, then to its parent's parent, and so on:
+    every round joins the pointers to themselves and doubles their reach.  Members of a
+    cycle, categories under a parent that does not exist, and all below these never
+    arrive at a root; they get nulls.
     """
-    spark = categories.sparkSession
-    view = f"basketlens_categories_{abs(hash(categories.semanticHash()))}"
-    categories.select("category_id", "name", "parent_id").createOrReplaceTempView(view)
-    walked = spark.sql(f"""
-        WITH RECURSIVE walk (category_id, root_id, depth, path) AS (
-            SELECT category_id, category_id, 0, coalesce(name, '')
-            FROM {view} WHERE parent_id IS NULL
-            UNION ALL
-            SELECT c.category_id, w.root_id, w.depth + 1, concat(w.path, ' > ', coalesce(c.name, ''))
-            FROM walk w JOIN {view} c ON c.parent_id = w.category_id
-            WHERE w.depth < {int(max_depth)}
-        )
-        SELECT category_id, root_id, depth, path FROM walk""")
-    return (categories.select("category_id").join(walked, "category_id", "left")
-            .select("category_id", F.col("root_id").cast("bigint").alias("root_id"),
-                    F.col("depth").cast("int").alias("depth"), "path"))
+    shared_dir(categories.sparkSession)  # the rounds are checkpointed
+    own = F.coalesce("name", F.lit(""))
+    tree = categories.select("category_id", "parent_id", own.alias("name")).checkpoint()
+    reach = tree.select("category_id", F.col("parent_id").alias("up"), F.col("category_id").alias("top"))
+    rooted = _follow(reach, {"top": lambda top, further: further}).select("category_id")
+
+    walk = tree.join(rooted, "category_id").select("category_id", F.col("parent_id").alias("up"), F.col("category_id").alias("root_id"),
+                                                   F.when(F.col("parent_id").isNull(), 0).otherwise(1).alias("depth"), F.col("name").alias("path"))
+    found = _follow(walk, {"root_id": lambda root, further: further, "depth": lambda depth, further: depth + further,
+                           "path": lambda path, further: F.concat(further, F.lit(" > "), path)})
+    return (categories.select("category_id").join(found, "category_id", "left")
+            .select("category_id", F.col("root_id").cast("bigint").alias("root_id"), F.col("depth").cast("int").alias("depth"), "path"))
+
+
+def _follow(steps: DataFrame, combine: dict) -> DataFrame:
+    """Follow ``up`` until it is null and combine the columns on the way; rows that never arrive are left out."""
+    arrived = -1
+    while True:
+        steps = steps.checkpoint()
+        before, arrived = arrived, steps.filter("up is null").count()
+        if arrived == before:  # a deeper category would have had an ancestor that arrived just now
+            return steps.filter("up is null").drop("up")
+        further = steps.select(F.col("category_id").alias("up"), F.col("up").alias("next"), *(F.col(c).alias(f"next_{c}") for c in combine))
+        moved = steps.join(further, "up", "left")
+        passed = F.col("next_" + next(iter(combine))).isNotNull()
+        steps = moved.select(
+            # a parent that does not exist is kept, so that its children never arrive
+            "category_id", F.when(passed, F.col("next")).otherwise(F.col("up")).alias("up"),
+            *(F.when(passed, step(F.col(c), F.col(f"next_{c}"))).otherwise(F.col(c)).alias(c) for c, step in combine.items()))
 
 
 def dim_date(spark, start, end) -> DataFrame:
@@ -135,16 +150,21 @@ def scd2_versions(changes: DataFrame, key: str, tracked: list[str], ts: str = "c
             .withColumn("is_current", F.col("valid_to").isNull()))
 
 
+def product_versions(changes: DataFrame) -> DataFrame:
+    """A keyed version per change of a product's name, category or price."""
+    return (scd2_versions(changes, "product_id", ["product_name", "category_id", "price"])
+            .withColumn("product_key", surrogate_key("product_id", "valid_from")))
+
+
 def scd2_product(changes: DataFrame, paths: DataFrame) -> DataFrame:
-    """Product dimension with history: a version per change of name, category or price.
+    """Product dimension with history: its versions, each with the path of its category.
 
     Keeps ``category_id`` beside the category path for roll-ups by category.
     """
-    versions = scd2_versions(changes, "product_id", ["product_name", "category_id", "price"])
+    versions = product_versions(changes)
     named = versions.join(paths.select("category_id", F.col("path").alias("category")), "category_id", "left")
     return named.select(
-        surrogate_key("product_id", "valid_from").alias("product_key"), "product_id", "product_name",
-        "category", "price", "valid_from", "valid_to", "is_current", "category_id")
+        "product_key", "product_id", "product_name", "category", "price", "valid_from", "valid_to", "is_current", "category_id")
 
 
 ADDRESS_FIELDS = ["customer_id", "street", "city", "postal_code", "region", "country_code", "is_default"]
@@ -219,8 +239,7 @@ def fact_sales(lines: DataFrame, orders: DataFrame, products: DataFrame, address
     with_address = as_of(with_product, addresses.select("address_id", "postal_code", "country_code",
                                                         "valid_from", "valid_to"),
                          "address_id", "sale_date", "av_")
-    geo = F.broadcast(geography.select(F.col("geo_key"), F.col("postal_code").alias("g_postal"),
-                                       F.col("country_code").alias("g_country")))
+    geo = geography.select("geo_key", F.col("postal_code").alias("g_postal"), F.col("country_code").alias("g_country"))
     placed = with_address.join(geo, (F.col("av_postal_code") == F.col("g_postal"))
                                & (F.col("av_country_code") == F.col("g_country")), "left")
     revenue = (F.col("quantity") * F.col("unit_price")).cast("decimal(18,2)")

@@ -12,8 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from functools import reduce
-from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,26 +64,18 @@ def sales_enrichment_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return sinks.table_counts(spark, paths)
 
 
-REPORTS = {"aov_by_city_sql": "aov_by_city.sql", "monthly_margin_sql": "monthly_margin.sql",
-           "margin_alert_sql": "margin_alert.sql", "top5_products_sql": "top5_products.sql"}
-
-
-def report_sql(name: str) -> str:
-    return resources.files("basketlens.plans").joinpath("sql", REPORTS[name]).read_text()
-
-
 def sales_sql_reports_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the four SQL reports over the written orders_enriched and items_clean tables."""
+    """Write the four reports from the written orders_enriched and items_clean tables; return their row counts."""
     source = output_dir(spark, "sales_enrichment", data_dir, None if out_dir is None else f"{out_dir}/tables")
-    write_sales_tables(spark, data_dir, source)
-    spark.read.parquet(f"{source}/orders_enriched").createOrReplaceTempView("orders_enriched")
-    spark.read.parquet(f"{source}/items_clean").createOrReplaceTempView("items_clean")
+    written = write_sales_tables(spark, data_dir, source)
+    enriched, lines = (spark.read.parquet(written[name]) for name in ("orders_enriched", "items_clean"))
+    margins = reports.monthly_margin(lines)
+    found = {"aov_by_city_sql": reports.aov_paid_orders(enriched, lines), "monthly_margin_sql": margins,
+             "margin_alert_sql": reports.margin_decline_alert(reports.margin_lag(margins), 3), "top5_products_sql": reports.top_products(lines, 100, 5)}
     out = output_dir(spark, "sales_sql_reports", data_dir, out_dir)
-    paths = {}
-    for name in REPORTS:
-        paths[name] = f"{out}/{name}"
-        sinks.replace_load(spark.sql(report_sql(name)), paths[name])
-    return sinks.table_counts(spark, paths, "report")
+    for name, report in found.items():
+        sinks.replace_load(report, f"{out}/{name}")
+    return sinks.table_counts(spark, {name: f"{out}/{name}" for name in found}, "report")
 
 
 def export_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -121,7 +111,8 @@ STAR_TABLES = ["dim_date", "dim_product", "dim_address", "dim_geography", "fact_
 
 def write_fact_by_month(fact: DataFrame, path: str) -> DataFrame:
     """Replace the fact table laid out with one folder per sale month (yyyymm)."""
-    return sinks.replace_load(fact.select(*warehouse.FACT_COLUMNS, "sale_month"), path, ["sale_month"])
+    by_month = fact.select(*warehouse.FACT_COLUMNS, "sale_month").hint("rebalance", "sale_month")
+    return sinks.replace_load(by_month, path, ["sale_month"])
 
 
 def star_schema_load_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import warehouse
 from basketlens.plans.inputs import SalesInputs
+from basketlens.session import shared_dir
+from basketlens.sources import sinks
 
 
 class StarInputs(SalesInputs):
@@ -29,27 +32,31 @@ class StarInputs(SalesInputs):
     def geography(self) -> DataFrame:
         return warehouse.dim_geography(self.lookup, self.postal_keys)
 
-    def dates(self) -> DataFrame:
+    def dates(self, start=None, end=None) -> DataFrame:
         feed = self.table("shop_orders")
-        return warehouse.dim_date(self.spark, feed.agg(F.min(F.to_date("ordered_at"))).scalar(),
-                                  feed.agg(F.max(F.to_date("ordered_at"))).scalar())
+        return warehouse.dim_date(self.spark, start or feed.agg(F.min(F.to_date("ordered_at"))).scalar(),
+                                  end or feed.agg(F.max(F.to_date("ordered_at"))).scalar())
 
     def fact(self) -> DataFrame:
-        return warehouse.fact_sales(self.table("order_lines"), self.orders_current(), self.products(),
-                                    self.addresses(), self.geography())
+        return warehouse.fact_sales(self.table("order_lines"), self.orders_current(),
+                                    warehouse.product_versions(self.table("product_changes")), self.addresses(), self.geography())
 
 
-def conform_tables(spark: SparkSession, data_dir: str, load_ts: str = "2025-07-01 02:00:00") -> DataFrame:
-    """Each shop table cast to its declared schema; one row per table and column with the fill used."""
+def conform_tables(spark: SparkSession, data_dir: str, load_ts: str = "2025-07-01 02:00:00",
+                   out_dir: str | None = None) -> DataFrame:
+    """Write each shop table in its declared schema; one row per table and column with the fill used."""
     s = StarInputs(spark, data_dir)
     sources = {"categories": "categories", "products": "product_changes", "customers": "customers",
                "addresses": "address_changes", "orders": "shop_orders", "order_items": "order_lines"}
     rows = []
     frames = []
     ts = datetime.fromisoformat(load_ts)
+    out = out_dir or shared_dir(spark, "basketlens", "conformed", uuid.uuid4().hex)
     for declared, name in sources.items():
         raw = s.table(name)
-        conformed = warehouse.conform_table(raw, declared, ts)
+        if declared == "products":
+            raw = raw.withColumnRenamed("product_name", "name")
+        conformed = sinks.replace_load(warehouse.conform_table(raw, declared, ts), f"{out}/{declared}")
         present = set(raw.columns)
         for column, dtype, default in warehouse.DECLARED[declared]:
             rows.append((declared, name, column, dtype, column in present,
@@ -68,10 +75,7 @@ def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    s = StarInputs(spark, data_dir)
-    if start is None or end is None:
-        return s.dates()
-    return warehouse.dim_date(spark, start, end)
+    return StarInputs(spark, data_dir).dates(start, end)
 
 
 def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +97,7 @@ def current_customer_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     s = StarInputs(spark, data_dir)
-    return warehouse.product_as_of(s.table("order_lines"), s.orders_current(), s.products()).select(
+    return warehouse.product_as_of(s.table("order_lines"), s.orders_current(), warehouse.product_versions(s.table("product_changes"))).select(
         "item_id", "product_id", "sale_date", "valid_from", "version_price")
 
 

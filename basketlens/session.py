@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -40,13 +41,15 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint location.
 
     The location comes from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder).  Only when neither is set, as in a local test session, a fresh folder
-    is made and registered as the checkpoint folder.
+    folder).  When neither is set, a session on one machine gets a fresh folder; on a
+    cluster, whose machines would each write to their own disk, this is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         base = tempfile.mkdtemp(prefix="basketlens-")
         spark.sparkContext.setCheckpointDir(base)
     base = base.rstrip("/")
