@@ -43,7 +43,10 @@ priced AS (
 lines AS (
     SELECT pk_sales_order_item, fk_sales_order, fk_item, currency, currency_rate, sold_qty, price_eur, revenue_eur,
            cost_eur, CAST(revenue_eur - cost_eur AS DECIMAL(18,4)) AS margin_eur,
-           CASE WHEN revenue_eur <> 0 THEN round((revenue_eur - cost_eur) * 100 / revenue_eur, 2) END AS margin_pct,
+           CASE WHEN revenue_eur <> 0 THEN -- in whole numbers, because a double can miss an exact tie
+               sign(revenue_eur - cost_eur) * sign(revenue_eur)
+               * ((abs(CAST((revenue_eur - cost_eur) * 10000 AS HUGEINT)) * 20000 + abs(CAST(revenue_eur * 10000 AS HUGEINT)))
+                  // (2 * abs(CAST(revenue_eur * 10000 AS HUGEINT)))) / 100.0 END AS margin_pct,
            strftime(created_at, '%Y-%m') AS month
     FROM priced),
 paid AS (SELECT * FROM lines WHERE price_eur > 0)
