@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 19
 
 _RNG = np.random.default_rng(20240229)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
