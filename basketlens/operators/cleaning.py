@@ -69,8 +69,8 @@ def price_lines(lines: DataFrame) -> DataFrame:
     ``lines`` holds the line columns plus the order's ``currency_rate`` (text) and
     ``created_at``.  Unparseable numbers become 0, an unparseable rate 1.
     """
-    price = numbers.parse_decimal("product_price_local_currency", 18, 6, 0)
-    unit_cost = numbers.parse_decimal("product_cost_eur", 18, 6, 0)
+    price = numbers.parse_decimal("product_price_local_currency", 22, 8, 0)
+    unit_cost = numbers.parse_decimal("product_cost_eur", 22, 8, 0)
     qty = numbers.parse_decimal("sold_qty", 12, 3, 0)
     rate = numbers.parse_decimal("currency_rate", 18, 8, 1)
     return (lines

@@ -22,7 +22,7 @@ from basketlens.plans.inputs import SalesInputs
 from basketlens.plans.pricing import PricingInputs
 from basketlens.plans.warehouse import StarInputs
 from basketlens.session import shared_dir
-from basketlens.sources import incremental, sinks
+from basketlens.sources import incremental, readers, schemas, sinks
 
 log = logging.getLogger(__name__)
 
@@ -93,6 +93,22 @@ def items_clean_replace_load(spark: SparkSession, data_dir: str, staging: str |
     return loaded.select("pk_sales_order_item", "fk_sales_order", "fk_item", "revenue_eur", "cost_eur", "month")
 
 
+def sales_csv_cleaning_job(spark: SparkSession, orders_csv: str, items_csv: str, out: str) -> DataFrame:
+    """Clean the order and line exports as they arrive, as CSV files with a header line.
+
+    Replaces the tables ``orders_clean`` and ``items_clean`` under ``out``.  Returns the
+    clean lines with the postal code of their order, null for lines without one.
+    """
+    orders = readers.read_export(spark, orders_csv, schemas.SALES_ORDER, "csv")
+    items = readers.read_export(spark, items_csv, schemas.SALES_ORDER_ITEM, "csv")
+    clean = sinks.replace_load(cleaning.clean_orders(orders), f"{out}/orders_clean")
+    lines = sinks.replace_load(cleaning.clean_lines(orders, items), f"{out}/items_clean")
+    codes = clean.select(F.col("pk_sales_order").alias("fk_sales_order"), "postal_code_clean", "psc_fixed")
+    return lines.join(codes, "fk_sales_order", "left").select(
+        "pk_sales_order_item", "fk_sales_order", "fk_item", "currency", "price_eur", "revenue_eur", "cost_eur", "month",
+        "postal_code_clean", "psc_fixed")
+
+
 # ---- quarantine -----------------------------------------------------------------
 
 def quarantine_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import cleaning, geo, reports
+from basketlens.operators import cleaning, customers, geo, reports
 from basketlens.plans.inputs import SalesInputs
 from basketlens.sources.readers import ROW_POSITION
 
@@ -121,6 +121,10 @@ def top_cities_by_aov(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     return reports.top_cities_by_aov(aov_all_orders(spark, data_dir), k)
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.products_bought_together(cleaning.paid_lines(SalesInputs(spark, data_dir).lines))
+
+
 # ---- geography -----------------------------------------------------------------
 
 def distinct_postal_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import warehouse
+from basketlens.operators import customers, warehouse
 from basketlens.plans.inputs import SalesInputs
 from basketlens.session import shared_dir
 from basketlens.sources import sinks
@@ -117,3 +117,13 @@ def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     s = StarInputs(spark, data_dir)
     return warehouse.fact_line_reconciliation(s.table("order_lines"), s.orders_current(), s.fact())
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = StarInputs(spark, data_dir)
+    return customers.cohort_retention(s.orders_current(), s.table("order_lines"))
+
+
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = StarInputs(spark, data_dir)
+    return customers.product_return_rates(s.orders_current(), s.table("order_lines"))

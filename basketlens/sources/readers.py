@@ -21,21 +21,20 @@ def read_export(spark: SparkSession, path: str, schema, fmt: str = "parquet") ->
 
     The position is what keep-first rules order by.  For parquet it is the hidden
     ``_metadata.row_index`` column, which stays correct however the file is split
-    across tasks.  CSV files carry no row index, so there the position is taken
-    from the file block start and the row's ordinal inside the block, which sorts
-    in file order but is not 0-based.
+    across tasks.  CSV files carry no row index, so there the position is the file's
+    path and a number that rises along the file.  Fields may hold line breaks, so a CSV
+    file is read whole by one task; large exports should come as many files, named in order.
+    An empty field is null and a quoted empty one is empty text.
     """
     if fmt == "parquet":
         df = spark.read.schema(schema).parquet(path)
         return df.select(*df.columns, F.col("_metadata.row_index").alias(ROW_POSITION))
     if fmt == "csv":
         text_schema = schemas.struct(*[(f.name, schemas.S) for f in schema.fields])
-        df = (spark.read.schema(text_schema).option("header", True)
-              .option("emptyValue", "").option("nullValue", None).csv(path))
-        block = F.col("_metadata.file_block_start")
-        # rows of one block are read in order by one task, so a partition-local
-        # counter keeps file order within the block
-        position = block * F.lit(1 << 20) + (F.monotonically_increasing_id() % F.lit(1 << 33))
+        # a null marker that no text holds keeps empty text apart from null
+        df = (spark.read.schema(text_schema).option("header", True).option("multiLine", True).option("escape", '"')
+              .option("emptyValue", "").option("nullValue", "\0").csv(path))
+        position = F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row"))
         casts = [F.col(f.name).cast(f.dataType).alias(f.name) if f.dataType != schemas.S else F.col(f.name)
                  for f in schema.fields]
         return df.select(*casts, position.alias(ROW_POSITION))
