@@ -84,6 +84,18 @@ def signature(shingles: np.ndarray) -> tuple[int, int]:
     return int(again.sum(dtype=np.uint64).view(np.int64)), int(np.bitwise_xor.reduce(again).view(np.int64))
 
 
+def packed(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash: enough to compare two sets, at three quarters of the bytes to shuffle."""
+    return (shingles >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpacked(shingles: pa.Scalar) -> np.ndarray:
+    short = np.frombuffer(shingles.as_buffer(), np.uint8).reshape(-1, 6)
+    whole = np.zeros((len(short), 8), np.uint8)
+    whole[:, :6] = short
+    return whole.view("<u8").reshape(-1)
+
+
 def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: its set's size and signature, and the set's prefix, rarest shingles first."""
     counts = _cell_counts(docs, words)
@@ -101,15 +113,15 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     order = np.argsort(ranks_here, kind="stable")
                     total, xor = signature(s)
                     sizes.append(n), sums.append(total), xors.append(xor)
-                    common.append(float(ranks_here.mean()) if n else 0.0)
+                    common.append(int(ranks_here.mean()) if n else 0)
                     rows.append(s[order[:n - least_shared + 1]].view(np.int64))
                 ends = np.cumsum([0, *map(len, rows)])
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id"), *(pa.array(x, pa.int64()) for x in (sizes, sums, xors)), pa.array(common),
+                    [piece.column("doc_id"), *(pa.array(x, pa.int64()) for x in (sizes, sums, xors, common)),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rows), pa.int64()))],
                     ["doc_id", "size", "node", "check", "common", "prefix"])
 
-    return docs.mapInArrow(prefix, "doc_id long, size long, node long, check long, common double, prefix array<long>")
+    return docs.mapInArrow(prefix, "doc_id long, size long, node long, check long, common long, prefix array<long>")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -129,7 +141,7 @@ def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
             for piece in pieces(batch, "text"):
                 sets = list(shingle_sets(piece.column("text"), words))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([signature(s)[0] for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                    [pa.array([signature(s)[0] for s in sets], pa.int64()), pa.array([packed(s) for s in sets], pa.binary())],
                     ["node", "shingles"])
 
     return (docs.select("text", F.pmod(F.xxhash64("doc_id"), F.lit(len(known))).alias("cell"))
@@ -143,7 +155,7 @@ def _links(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, perc
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-                both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)])
+                both = np.concatenate([unpacked(x), unpacked(y)])
                 both.sort()
                 shared = int(np.count_nonzero(both[1:] == both[:-1]))
                 keep.append(100 * shared >= percent * (len(both) - shared))
