@@ -86,5 +86,5 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents without the lines that over 5 % of their source's documents hold."""
+    """The documents without the lines that over 5 % of their source's documents hold, and with one copy of each passage."""
     return without_site_boilerplate(_table(spark, data_dir, "documents"))
