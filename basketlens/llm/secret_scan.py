@@ -24,7 +24,8 @@ from basketlens.llm.wordhash import pieces
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]+")
-_KEYLIKE = re.compile(r"[A-Za-z0-9+/_=-]+")
+#: With "=" only as padding at the end, so that a value is tested without the name before it.
+_KEYLIKE = re.compile(r"[A-Za-z0-9+/_-]+(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 #: In the order in which spans with an equal start are listed.
 KINDS = ("assign", "access", "hex", "random")
 
