@@ -1,12 +1,13 @@
 """Find credentials in texts: by their known forms, and by tests of randomness.
 
 A run of characters that keys are written in is taken for ordinary text until it proves
-too even for that.  Its alphabet is inferred from its characters.  A chi-squared statistic
-measures how evenly the alphabet is used, a runs test how often the kind of character
-changes, and a serial correlation rules out sequences.  Both p-values say how likely
-ordinary text of the same length would look as random, so short strings need more than
-long ones.  The larger of the two counts, and a bound on the rate of false discoveries
-is held over all strings of a document.
+too random for that.  Its alphabet is inferred from its characters.  The run's probability
+as a random key in that alphabet is held against its probability as ordinary text, which
+follows from how often characters follow each other there, or as a sequence or a repeated
+pattern.  Ordinary text reaches a ratio of r with a chance of 1/r at most, so the inverse
+ratio serves as a p-value that has all the evidence in it, and short strings need more of it
+a character than long ones.  A bound on the rate of false discoveries is held over all
+strings of a document.
 """
 
 from __future__ import annotations
@@ -34,40 +35,63 @@ LEAST_LENGTH = 20
 _ALPHABETS = ["0123456789abcdef", "0123456789ABCDEF", string.ascii_lowercase, string.ascii_uppercase + "234567",
               string.digits + string.ascii_lowercase, string.digits + string.ascii_uppercase, string.ascii_letters + string.digits,
               string.ascii_letters + string.digits + "+/", string.ascii_letters + string.digits + "-_", string.ascii_letters + string.digits + "+/-_"]
-#: In ordinary text two characters are equal, and neighbours differ in kind, this often.
-_REPEATS, _CHANGES = 0.065, 0.1
+#: How rare a character is after another in ordinary text.  First, in bits, the kind of the second
+#: after that of the first: lower case, upper case, digit, other.  Counted over names, paths and
+#: addresses of 20 characters and more in source code and its documentation.
+_KINDS = [[0.2, 4.9, 8.3, 3.3], [2.0, 0.6, 8.2, 3.8], [3.2, 4.1, 0.6, 2.6], [0.3, 2.9, 5.9, 6.3]]
+#: Then, in half bits as base-36 digits, each letter after each letter and, last, at the start of a
+#: word.  Counted over source code, sample prose and program messages in nineteen languages.
+_PAIRS = [
+    "cbaacfcd9fc795dbi7759cffde", "6feg4iii8bj4gg7gkacg7iik8j", "7jeg7ij35fabgf6gkbd8bjkkgd", "6dgc3egc6hhcgb6fjba9agehfe",
+    "8da8acceafc8a5dbf578edfbed", "7eff7afd5hgaif4ek6b89ghkgh", "6dff4hb97ifad98ej88a8fekdg", "5egg3jhc7gfcfc7hkbc8ageldi",
+    "ad9a7abgeeb9a47dhb77gchfic", "2ife4iijajddge8fkh8f8djkjj", "7hef2hff8icbgd8fkc9bafbkek", "6fgb49fh6ff7ff8fkhab9gij7i",
+    "5ahg2iii6jhebd88khcgbijkgi", "7da66d7c8fecfb7did86beficg", "dcb9f9cgbfc994cai5997bbiie", "4iff66ge9jh9ig6bk7ca9ijkbj",
+    "9iigfijkcle9geehfeed1jilik", "6dcc3hbc7hccb97fi998aeekdf", "8f8g5gf77gabed9afd94agfkde", "6feh6gi45jgegd7ek8ba9gfjae",
+    "9abc5dceafb886bah787feg8hd", "4ihi3jij4jiggd8ileehfjjkdi", "5ige7ig35kgghb8gkabhfkfkah", "7e7f6dig7kjb9i87cae5echebe",
+    "7abd7fca9fc9b975ka76dgajgf", "6cdd4iee7gedca9dhecc4dflbd", "7a987acb8ebaa989e976bbbffe",
+]
 _KEY_BYTES = np.zeros(256, bool)
 _KEY_BYTES[[ord(c) for c in string.ascii_letters + string.digits + "+/_=-"]] = True
 
 
-def _upper_tail(z: float) -> float:
-    return 0.5 * math.erfc(z / math.sqrt(2))
+def _pair_bits() -> np.ndarray:
+    """Bits of each character after each other one in ordinary text, by their codes."""
+    kind = lambda c: 0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3
+    bits = np.zeros((128, 128))
+    characters = string.ascii_letters + string.digits + "+/-_"
+    for before in characters:
+        for c in characters:
+            one, other = kind(before), kind(c)
+            if other > 1:
+                own = math.log2(10 if other == 2 else 4)
+            else:
+                starts = one > 1 or (one, other) == (0, 1)
+                own = int(_PAIRS[-1 if starts else ord(before.lower()) - ord("a")][ord(c.lower()) - ord("a")], 36) / 2
+            bits[ord(before), ord(c)] = _KINDS[one][other] + own
+    return bits
+
+
+_PAIR_BITS = _pair_bits()
+#: Bits of a step that a sequence or a repeated pattern goes on with, and of one that it doesn't.
+_GOES_ON, _BREAKS = 1.8, 10
 
 
 def ordinary_chance(text: str) -> float:
-    """How likely ordinary text of this length looks as random as ``text``."""
+    """How likely, at most, ordinary text looks as much like a random key as ``text``."""
     text = text.rstrip("=")
     used = set(text)
     alphabet = next((a for a in _ALPHABETS if used <= set(a)), None)
-    n = len(text)
-    if alphabet is None or n < 2:
-        return 1.0
-    places = np.array([alphabet.index(c) for c in text])
-    size = len(alphabet)
-    expected = n / size
-    statistic = float(np.square(np.bincount(places, minlength=size) - expected).sum() / expected)
-    excess = n * max(0.6, size * _REPEATS - 1)  # what ordinary text adds to the statistic
-    mean, spread = size - 1 + excess, math.sqrt(2 * (size - 1 + 2 * excess))
-    evenness = _upper_tail((mean - statistic) / spread)
-    kinds = np.array([0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3 for c in text])
-    changes = int(np.count_nonzero(kinds[1:] != kinds[:-1]))
-    tail = sum(math.exp(math.lgamma(n) - math.lgamma(k + 1) - math.lgamma(n - k) + k * math.log(_CHANGES) + (n - 1 - k) * math.log1p(-_CHANGES))
-               for k in range(changes, min(n, changes + 200)))
-    one, other = places[:-1] - places[:-1].mean(), places[1:] - places[1:].mean()
-    scale = math.sqrt(float(np.square(one).sum() * np.square(other).sum()))
-    if not scale or abs(float((one * other).sum()) / scale) * math.sqrt(n - 1) > 3.5:
+    if alphabet is None or len(text) < 2:
         return 1.0
-    return min(1.0, max(evenness, tail))
+    codes = np.frombuffer(text.encode("ascii"), np.uint8).astype(int)
+    before, after = codes[:-1], codes[1:]
+    steps = len(before)
+    in_order = int(np.count_nonzero(np.abs(after - before) < 2))
+    new = len(np.unique(before * 128 + after))
+    ordinary = min(float(_PAIR_BITS[before, after].sum()),
+                   *(_GOES_ON * n + _BREAKS * (steps - n) for n in (in_order, steps - new)))
+    random = steps * math.log2(len(alphabet)) + math.log2(len(_ALPHABETS))
+    return 2.0 ** min(0.0, max(-1000.0, random - ordinary))
 
 
 def discoveries(chances: list[float], rate: float) -> list[bool]:
