@@ -26,10 +26,14 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def most_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best partners of every hundredth vector, on components in steps of 1/1024."""
-    vectors = _table(spark, data_dir, "embeddings").select(
-        F.col("vec_id").cast("long").alias("vec_id"),
-        F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")).cast("double")).alias("vector"))
+    """The ten best partners of every hundredth vector, on components in steps of 1/1024.
+
+    Vectors with a null or non-finite component take no part.
+    """
+    # floor gives whole numbers, which would hide NaN and infinity
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    steps = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")).cast("double"))
+    vectors = _table(spark, data_dir, "embeddings").select(F.col("vec_id").cast("long").alias("vec_id"), F.when(finite, steps).alias("vector"))
     return top_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from basketlens.llm.queries import most_similar_vectors
 from basketlens.llm.vector_search import top_products
 
 
@@ -20,3 +21,11 @@ def test_top_products_match_all_products(spark):
         assert got.pop(q) == [(i, -s) for s, i in sorted(scores)[:5]]
     assert not got
     assert top_products(df.limit(0), df, k=5).count() == 0
+
+
+def test_vectors_that_are_not_finite_take_no_part(spark, scratch):
+    rows = [(i, [float(i), 1.0]) for i in range(20)]
+    odd = [(100, [float("inf"), 1.0]), (101, [float("-inf"), 1.0]), (102, [float("nan"), 1.0]), (103, [None, 1.0]), (200, [float("nan"), 1.0])]
+    spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
+    got = [(r.query_id, r.vec_id) for r in most_similar_vectors(spark, scratch).orderBy("query_id", "rank").collect()]
+    assert {q for q, _ in got} == {0} and len(got) == 10 and all(v < 20 for _, v in got)
