@@ -13,8 +13,8 @@ case, and lines inside an article element are never taken for template.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -130,13 +130,15 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Every row gets a row.  A null or empty page has an empty text.  Pages without a host, and
     the only page of a host, have no neighbour and lose only what their markup tells.  Of
-    equal paths, the smaller page_id comes first.  A page is compared with the one before it,
-    or with the one after it where that is of another host, a copy, or in another task.
+    equal paths, the smaller URL and then page_id comes first.  Copies and near copies in a row, and
+    pages of one URL, form a group.  Its pages are compared with the last page of the group before
+    it, or with the first of the group after it where the one before is of another host or in
+    another task.
     """
     address = r"^\s*[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)([^?#]*)"
     ordered = (pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html",
                             F.lower(F.regexp_extract("url", address, 1)).alias("host"), F.regexp_extract("url", address, 2).alias("path"))
-               .repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id"))
+               .repartitionByRange("host", "path", "url", "page_id").sortWithinPartitions("host", "path", "url", "page_id"))
 
     def extract(batches):
         def rows():
@@ -146,11 +148,20 @@ def main_text(pages: DataFrame) -> DataFrame:
                     yield page_id, url, host or None, text_lines(html)
 
         def compared():
-            before = current = None
-            for after in chain(rows(), [None]):
-                if current is not None:
-                    yield current, next((x[3] for x in (before, after) if x is not None and _neighbours(x, current)), [])
-                before, current = current, after
+            before, group = None, []  # a page of the last group; the pages of this one while they wait for a neighbour
+            first = last = None
+            for page in rows():
+                if first is not None and not _copies(first, page):
+                    for waiting in group:
+                        yield waiting, page[3] if _same_host(waiting, page) else []
+                    group, before, first = [], last, None
+                first, last = first or page, page
+                if before is not None and _same_host(before, page):
+                    yield page, before[3]
+                else:
+                    group.append(page if page[3] != first[3] else (*page[:3], first[3]))
+            for waiting in group:
+                yield waiting, []
 
         kept: tuple[list, list, list] = ([], [], [])
         size = 0
@@ -168,9 +179,19 @@ def main_text(pages: DataFrame) -> DataFrame:
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _neighbours(one: tuple, other: tuple) -> bool:
-    """On the same host, and not copies of each other."""
-    return one[2] is not None and one[2] == other[2] and one[3] != other[3]
+def _same_host(one: tuple, other: tuple) -> bool:
+    return one[2] is not None and one[2] == other[2]
+
+
+def _copies(one: tuple, other: tuple) -> bool:
+    """On the same host, and of one address or with at least 80 % of their text in common."""
+    if not _same_host(one, other):
+        return False
+    if one[1] == other[1] or one[3] == other[3]:
+        return True
+    first, second = (Counter(line for line, _ in page[3]) for page in (one, other))
+    size = lambda lines: sum(len(line) * n for line, n in lines.items())
+    return size(first & second) >= 0.8 * max(size(first), size(second))
 
 
 def _batch(columns: tuple[list, list, list]) -> pa.RecordBatch:
