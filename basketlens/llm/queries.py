@@ -7,7 +7,9 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from basketlens.llm.conversation_tree import conversation_tree
 from basketlens.llm.decontamination import benchmark_overlap
+from basketlens.llm.id_digests import id_list_digests
 from basketlens.llm.line_frequency import without_site_boilerplate
 from basketlens.llm.page_text import main_text
 from basketlens.llm.secret_scan import secret_spans
@@ -92,3 +94,12 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without the lines that over 5 % of their source's documents hold, and with one copy of each passage."""
     return without_site_boilerplate(_table(spark, data_dir, "documents"))
+
+
+def conversation_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The nodes of the conversations' prefix tree, with a digest of the conversations that end at each."""
+    tree = conversation_tree(turns, conversations)
+    digests = id_list_digests(tree.ends, ["conv_id", "depth"], "member")
+    return (tree.nodes.join(digests, ["conv_id", "depth"], "left")
+            .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"),
+                    F.coalesce("digest", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256")))
