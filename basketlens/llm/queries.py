@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from basketlens.llm import quality, source_divergence
 from basketlens.llm.conversation_tree import conversation_tree
 from basketlens.llm.decontamination import benchmark_overlap
 from basketlens.llm.id_digests import id_list_digests
@@ -103,3 +104,17 @@ def conversation_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     return (tree.nodes.join(digests, ["conv_id", "depth"], "left")
             .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"),
                     F.coalesce("digest", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256")))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, by a model trained on the labels outside a held-out fifth."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = _table(spark, data_dir, "documents")
+    weights = quality.train(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return quality.quality_scores(docs.select("doc_id", "text"), weights).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words they stand out."""
+    return source_divergence.source_divergence(_table(spark, data_dir, "documents"), least_docs=30, top=50)
