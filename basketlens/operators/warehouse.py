@@ -1,7 +1,7 @@
 """Loading the shop database into a star schema with history.
 
-* Dimensions with history (products, addresses) are rebuilt from the full change
-  log: one row per key and day is kept with a grouped ``max`` over a struct led
+* Dimensions with history (products, addresses) are built from the full change
+  log or extended by later changes: one row per key and day is kept with a grouped ``max`` over a struct led
   by the change time (map-side combined), and only then does a window run per
   key, over at most one row per calendar day.
 * Sales bind to the version valid on the sale date with an equi-join on the
@@ -128,41 +128,61 @@ def dim_geography(lookup: DataFrame, keys: DataFrame) -> DataFrame:
                          F.col("p.city").alias("city"), F.col("p.region").alias("region"), "country_code")
 
 
-def scd2_versions(changes: DataFrame, key: str, tracked: list[str], ts: str = "changed_at") -> DataFrame:
-    """Validity intervals from a change log.
+def change_history(changes: DataFrame, key: str, tracked: list[str], ts: str = "changed_at",
+                   existing: DataFrame | None = None) -> DataFrame:
+    """Every day on which a key was recorded, and which of these days open a version.
 
     Per key and calendar day the latest change counts (ties broken on the
-    values, so reruns agree).  A day opens a version when a tracked value
-    differs from the previous day kept (nulls equal); ``valid_to`` is the next
-    version's start, null for the current one.
+    values, so reruns agree).  A day ``opens`` a version when a tracked value
+    differs from the previous day kept (nulls equal).
+
+    ``existing`` is an earlier result to extend; only its keys that have changes are
+    returned.  Days without news are kept in it, because a change that arrives
+    late can turn them into the start of a version.
     """
-    day = F.to_date(F.col(ts))
-    daily = (changes.groupBy(F.col(key).alias(key), day.alias("valid_from"))
+    columns = [F.col(key).alias(key), F.col(ts).alias(ts), *[F.col(c) for c in tracked]]
+    rows = changes.select(*columns)
+    if existing is not None:
+        rows = rows.unionByName(existing.select(*columns).join(changes.select(key).distinct(), key, "left_semi"))
+    daily = (rows.groupBy(key, F.to_date(F.col(ts)).alias("valid_from"))
              .agg(F.max(F.struct(F.col(ts).alias("_ts"), *[F.col(c) for c in tracked])).alias("v"))
-             .select(key, "valid_from", *[F.col(f"v.{c}").alias(c) for c in tracked]))
+             .select(key, "valid_from", F.col("v._ts").alias(ts), *[F.col(f"v.{c}").alias(c) for c in tracked]))
     w = Window.partitionBy(key).orderBy("valid_from")
     same = F.lit(True)
     for c in tracked:
         same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
-    first = F.lag("valid_from").over(w).isNull()
-    opened = daily.withColumn("_open", first | ~same).filter(F.col("_open")).drop("_open")
-    return (opened.withColumn("valid_to", F.lead("valid_from").over(w))
+    return daily.withColumn("opens", F.lag("valid_from").over(w).isNull() | ~same)
+
+
+def versions(history: DataFrame, key: str, ts: str = "changed_at") -> DataFrame:
+    """The validity intervals of a change history: ``valid_to`` is the next version's start, null for the current one."""
+    w = Window.partitionBy(key).orderBy("valid_from")
+    return (history.filter(F.col("opens")).drop("opens", ts).withColumn("valid_to", F.lead("valid_from").over(w))
             .withColumn("is_current", F.col("valid_to").isNull()))
 
 
-def product_versions(changes: DataFrame) -> DataFrame:
+def scd2_versions(changes: DataFrame, key: str, tracked: list[str], ts: str = "changed_at",
+                  existing: DataFrame | None = None) -> DataFrame:
+    """Validity intervals from a change log, or of the changed keys of an ``existing`` history."""
+    return versions(change_history(changes, key, tracked, ts, existing), key, ts)
+
+
+PRODUCT_FIELDS = ["product_name", "category_id", "price"]
+
+
+def product_versions(changes: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """A keyed version per change of a product's name, category or price."""
-    return (scd2_versions(changes, "product_id", ["product_name", "category_id", "price"])
+    return (scd2_versions(changes, "product_id", PRODUCT_FIELDS, existing=existing)
             .withColumn("product_key", surrogate_key("product_id", "valid_from")))
 
 
-def scd2_product(changes: DataFrame, paths: DataFrame) -> DataFrame:
+def scd2_product(changes: DataFrame, paths: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Product dimension with history: its versions, each with the path of its category.
 
     Keeps ``category_id`` beside the category path for roll-ups by category.
+    With an ``existing`` change history, gives the changed products' versions.
     """
-    versions = product_versions(changes)
-    named = versions.join(paths.select("category_id", F.col("path").alias("category")), "category_id", "left")
+    named = product_versions(changes, existing).join(paths.select("category_id", F.col("path").alias("category")), "category_id", "left")
     return named.select(
         "product_key", "product_id", "product_name", "category", "price", "valid_from", "valid_to", "is_current", "category_id")
 
@@ -170,11 +190,14 @@ def scd2_product(changes: DataFrame, paths: DataFrame) -> DataFrame:
 ADDRESS_FIELDS = ["customer_id", "street", "city", "postal_code", "region", "country_code", "is_default"]
 
 
-def scd2_address(changes: DataFrame) -> DataFrame:
-    """Customer address dimension with history: a version per change of any address field."""
-    versions = scd2_versions(changes, "address_id", ADDRESS_FIELDS)
-    return versions.select(surrogate_key("address_id", "valid_from").alias("address_key"), "address_id",
-                           *ADDRESS_FIELDS, "valid_from", "valid_to", "is_current")
+def scd2_address(changes: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Customer address dimension with history: a version per change of any address field.
+
+    With an ``existing`` change history, gives the changed addresses' versions.
+    """
+    found = scd2_versions(changes, "address_id", ADDRESS_FIELDS, existing=existing)
+    return found.select(surrogate_key("address_id", "valid_from").alias("address_key"), "address_id",
+                        *ADDRESS_FIELDS, "valid_from", "valid_to", "is_current")
 
 
 def current_customer_addresses(addresses: DataFrame, customers: DataFrame) -> DataFrame:
