@@ -53,3 +53,15 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
 
 def lit_dec(value, precision: int = 18, scale: int = 6) -> Column:
     return F.lit(Decimal(str(value))).cast(dec(precision, scale))
+
+
+def rounded_ratio(numerator: Column, denominator: Column) -> Column:
+    """``numerator / denominator`` to 2 places, half away from zero; the denominator is above 0.
+
+    Rounds once, on whole numbers: a decimal quotient is rounded already when it is rounded again.
+    Both may have up to 7 decimal places and 24 digits before them.
+    """
+    whole = lambda col: (col * F.lit(10_000_000)).cast(dec(34, 0))
+    up, down = F.abs(whole(numerator)), whole(denominator)
+    cents = F.call_function("div", (up * F.lit(200)).cast(dec(38, 0)) + down, (down * F.lit(2)).cast(dec(38, 0)))
+    return (F.sign(numerator).cast("int") * cents.cast(dec(20, 0)) * F.lit(Decimal("0.01"))).cast(dec(18, 2))

@@ -173,6 +173,24 @@ def margin_lag(margins: DataFrame) -> DataFrame:
             .select("fk_item", "month", "margin_pct", F.lag("margin_pct").over(w).alias("prev_margin")))
 
 
+def margin_change_drivers(detail: DataFrame) -> DataFrame:
+    """Split the change of each product's margin since its previous month with sales into quantity, price and cost.
+
+    ``detail`` is the monthly_margin_detail report.  Sold quantity counts at the old margin per unit, the
+    change of price and of cost per unit at the new quantity, so the three add up to the whole change.
+    """
+    w = Window.partitionBy("fk_item").orderBy("month")
+    columns = {"q": "total_qty", "r": "total_revenue_eur", "c": "total_cost_eur"}
+    narrow = detail.filter(F.col("total_qty") > 0).select(
+        "fk_item", "month", *(F.col(name).cast(numbers.dec(15, 3 if short == "q" else 4)).alias(short) for short, name in columns.items()))
+    pairs = narrow.withColumns({"prev_month": F.lag("month").over(w), **{f"{c}0": F.lag(c).over(w) for c in columns}}).filter("prev_month is not null")
+    q, r, c, q0, r0, c0 = (F.col(name) for name in ("q", "r", "c", "q0", "r0", "c0"))
+    return pairs.select(
+        "fk_item", "month", "prev_month", numbers.round_to((r - c) - (r0 - c0), 2).alias("margin_change"),
+        numbers.rounded_ratio((q - q0) * (r0 - c0), q0).alias("quantity_effect"),
+        numbers.rounded_ratio(r * q0 - r0 * q, q0).alias("price_effect"), numbers.rounded_ratio(c0 * q - c * q0, q0).alias("cost_effect"))
+
+
 def margin_decline_alert(lagged: DataFrame, n: int = 3) -> DataFrame:
     """Products whose margin fell at least n times in total (not necessarily in a row)."""
     return (lagged.filter(F.col("margin_pct") < F.col("prev_margin")).groupBy("fk_item")

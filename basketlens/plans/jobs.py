@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import cleaning, geo, pricing, quality, reports, warehouse
+from basketlens.operators import cleaning, geo, periods, pricing, quality, reports, warehouse
 from basketlens.plans import quality as quality_plans
 from basketlens.plans.inputs import SalesInputs
 from basketlens.plans.pricing import PricingInputs
@@ -151,6 +151,14 @@ def star_schema_load_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return sinks.table_counts(spark, paths)
 
 
+def closed_month_changes_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each month's figures after every load; return what loads changed in months that were closed already."""
+    out = output_dir(spark, "month_figures", data_dir, out_dir)
+    s = SalesInputs(spark, data_dir)
+    figures = sinks.replace_load(periods.month_figures(s.table("shop_orders"), s.table("order_lines")), f"{out}/month_figures")
+    return periods.closed_month_changes(figures)
+
+
 def monthly_partitioned_fact(spark: SparkSession, data_dir: str, from_month: str = "2024-01",
                              to_month: str = "2024-03", out_dir: str | None = None) -> DataFrame:
     """Write the fact by sale month and read back only the months in the inclusive range."""

@@ -170,3 +170,7 @@ def demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 3, histor
     """Next ``horizon`` months of sold quantity per product from a linear trend over ``history`` months."""
     from basketlens.operators import forecast
     return forecast.demand_forecast(SalesInputs(spark, data_dir).lines, horizon, history)
+
+
+def margin_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.margin_change_drivers(reports.monthly_margin_detail(SalesInputs(spark, data_dir).lines))

@@ -59,6 +59,10 @@ ORDER_LINES = struct(
     ("item_id", L), ("order_id", L), ("product_id", L), ("quantity", I), ("unit_price", MONEY),
     ("unit_cost", MONEY))
 
+OFFER_LISTINGS = struct(("offer_id", L), ("competitor", S), ("name", S), ("grams", I))
+
+OFFER_REVIEWS = struct(("offer_id", L), ("fk_item", S), ("is_match", B), ("split", S))
+
 TABLES = {
     "sales_order": SALES_ORDER,
     "sales_order_item": SALES_ORDER_ITEM,
@@ -72,4 +76,6 @@ TABLES = {
     "address_changes": ADDRESS_CHANGES,
     "shop_orders": SHOP_ORDERS,
     "order_lines": ORDER_LINES,
+    "offer_listings": OFFER_LISTINGS,
+    "offer_reviews": OFFER_REVIEWS,
 }
