@@ -10,8 +10,8 @@ Only components are asked for, so candidates are taken in two steps.  First ever
 on a prefix element is compared with two others there: the one whose shingles are the most
 common, which in a family of copies is the one closest to their original, and the next
 more common one.  This is linear in the rows and links nearly all of a family.  Then all
-pairs that still lie in different components are compared, if enough of their prefixes is
-shared at all; a large family is one component by then and is not paired within itself.
+pairs that still lie in different components are compared, if what follows the element in both
+sets is enough; a large family is one component by then and is not paired within itself.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from basketlens.llm.wordhash import NOT_SPACE, Words, mixed, pieces
 #: Shingle frequencies are counted in this many cells, whatever the size of the corpus.
 CELLS = 1 << 20
 _SLICES = 64
+#: Shingles that more documents may have are dealt over several tasks.
+CROWD = 100_000
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -85,27 +87,35 @@ def signature(shingles: np.ndarray) -> tuple[int, int]:
 
 
 def packed(shingles: np.ndarray) -> bytes:
-    """The upper 48 bits of each hash: enough to compare two sets, at three quarters of the bytes to shuffle."""
-    return (shingles >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+    """The upper 40 bits of each hash, to shuffle fewer bytes.
+
+    Of two sets of 1,000 shingles, two different ones look alike with a chance of one in a million.
+    """
+    return (shingles >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
 
 
 def unpacked(shingles: pa.Scalar) -> np.ndarray:
-    short = np.frombuffer(shingles.as_buffer(), np.uint8).reshape(-1, 6)
+    short = np.frombuffer(shingles.as_buffer(), np.uint8).reshape(-1, 5)
     whole = np.zeros((len(short), 8), np.uint8)
-    whole[:, :6] = short
+    whole[:, :5] = short
     return whole.view("<u8").reshape(-1)
 
 
-def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: its set's size and signature, and the set's prefix, rarest shingles first."""
+def _prefixes(docs: DataFrame, words: int, percent: int, crowd: int) -> DataFrame:
+    """Per document: its set's size and signature, and the set's prefix, rarest shingles first.
+
+    ``common`` tells from 0 to 32767 how common the set's shingles are.  Where a shingle of the prefix is so
+    common that it may crowd a task, ``shares`` gives the share of its documents, from 1, that this one is in.
+    """
     counts = _cell_counts(docs, words)
     ranks = docs.sparkSession.sparkContext.broadcast(np.unique(counts, return_inverse=True)[1].astype(np.uint32))
+    crowds = docs.sparkSession.sparkContext.broadcast({int(cell): int(-(-counts[cell] // crowd)) for cell in np.flatnonzero(counts > crowd)})
 
     def prefix(batches):
         rank = ranks.value
         for batch in batches:
             for piece in pieces(batch, "text"):
-                sizes, sums, xors, common, rows = [], [], [], [], []
+                sizes, sums, xors, common, rows, shares = [], [], [], [], [], []
                 for s in shingle_sets(piece.column("text"), words):
                     n = len(s)
                     least_shared = -(-percent * n // 100)
@@ -113,15 +123,19 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     order = np.argsort(ranks_here, kind="stable")
                     total, xor = signature(s)
                     sizes.append(n), sums.append(total), xors.append(xor)
-                    common.append(int(ranks_here.mean()) if n else 0)
-                    rows.append(s[order[:n - least_shared + 1]].view(np.int64))
+                    common.append(int(1000 * np.log2(1 + ranks_here.mean())) if n else 0)
+                    first = s[order[:n - least_shared + 1]]
+                    rows.append(first.view(np.int64))
+                    dealt = [crowds.value.get(int(cell), 0) for cell in first % CELLS] if crowds.value else []
+                    shares.append([1 + total % n if n else 0 for n in dealt] if any(dealt) else None)
                 ends = np.cumsum([0, *map(len, rows)])
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id"), *(pa.array(x, pa.int64()) for x in (sizes, sums, xors, common)),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rows), pa.int64()))],
-                    ["doc_id", "size", "node", "check", "common", "prefix"])
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rows), pa.int64())),
+                     pa.array(shares, pa.list_(pa.int32()))],
+                    ["doc_id", "size", "node", "check", "common", "prefix", "shares"])
 
-    return docs.mapInArrow(prefix, "doc_id long, size long, node long, check long, common long, prefix array<long>")
+    return docs.mapInArrow(prefix, "doc_id long, size long, node long, check long, common long, prefix array<long>, shares array<int>")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -162,7 +176,7 @@ def _links(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, perc
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = stored(_sets(docs, nodes.join(ends, "node", "left_semi"), words), "sets")
+    sets = _sets(docs, nodes.join(ends, "node", "left_semi"), words)
     return stored(pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
                   .select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long").distinct(), "links")
 
@@ -171,7 +185,7 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, crowd: int = CROWD) -> DataFrame:
     """Component of every document under "Jaccard similarity of word shingles >= percent".
 
     Takes ``doc_id`` (long) and ``text``; other columns play no part.  Words are what white
@@ -183,53 +197,58 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     nothing.  Every row gets a row, also where a doc_id repeats; its texts then count as
     texts of their own.  Rows without a doc_id are left out.  No rows give no rows.
 
-    Equal sets are one node of the link graph, named by a 64-bit signature.
+    Equal sets are one node of the link graph, named by a 64-bit signature.  ``crowd`` bounds how many
+    documents with one shingle a task sorts; it does not change the result.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = stored(_prefixes(docs, words, percent).withColumn("group", F.xxhash64("size", "prefix")), "prefixes")
+    rows = stored(_prefixes(docs, words, percent, crowd).withColumn("group", F.xxhash64("size", "prefix")), "prefixes")
     named = ["node", "size", "check", "group"]
-    nodes = stored(rows.where("size > 0").groupBy(*named).agg(F.min("doc_id").alias("doc_id")), "nodes")
+    nodes = stored(rows.where("size > 0").groupBy(*named).agg(F.min("doc_id").alias("doc_id"), F.min("common").alias("common")), "nodes")
 
-    # one document stands for all groups' members: copies, and sets with the prefix of a smaller node
-    heads = nodes.groupBy("group").agg(F.min("node").alias("node")).join(nodes.select("node", "doc_id"), "node")
+    # one document stands for all groups' members: copies, and sets with the prefix of a smaller node;
+    # groups are put in order by how common their shingles are, so their short names start with that
+    name = F.shiftleft("common", 48).bitwiseOR(F.col("group").bitwiseAND(F.lit((1 << 48) - 1))).alias("name")
+    heads = stored(nodes.groupBy("group").agg(F.min(F.struct("node", "size", "common", "doc_id")).alias("head"))
+                   .select("group", "head.*").select("*", name), "heads")
     others = stored(rows.select("doc_id").distinct().join(heads, "doc_id", "left_anti"), "other-members")
 
     # the groups that meet on an element of their prefixes, the most common ones first
-    by_commonness = Window.partitionBy("element").orderBy(F.desc("common"), "group")
+    by_commonness = Window.partitionBy("element", "share").orderBy(F.desc("name"))
     meeting = stored(
-        rows.join(others, "doc_id", "left_anti").select("group", "size", "common", F.explode("prefix").alias("element"))
-        .withColumns({"first": F.first(F.struct("group", "size")).over(by_commonness),
-                      "before": F.lag(F.struct("group", "size")).over(by_commonness), "after": F.lead("group").over(by_commonness)})
-        .where("before.group <> group or (before is null and after <> group)").drop("after", "common"), "meeting")
+        rows.join(others, "doc_id", "left_anti").select(name, "shares", F.posexplode("prefix").alias("at", "element"))
+        .select("name", "element", "at", F.when(F.col("shares").isNotNull(), F.col("shares")[F.col("at")]).otherwise(0).alias("share"))
+        .withColumns({"first": F.first("name").over(by_commonness), "before": F.lag("name").over(by_commonness),
+                      "after": F.lead("name").over(by_commonness)})
+        .where("before <> name or (before is null and (after <> name or share > 0))").drop("after"), "meeting")
 
     near_in_size = f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)"
-    nearest = (meeting.where("before is not null").select("group", "size", F.explode(F.array("first", "before")).alias("other"))
-               .select(F.col("other.group").alias("a"), F.col("group").alias("b"), "size", F.col("other.size").alias("other_size"))
-               .where(near_in_size))
-    near = _ordered(nearest).distinct()
-    members = nodes.select("node", "size", "group")
-    head = heads.select("group", F.col("node").alias("head"))
-    within = members.join(head, "group").select(F.col("head").alias("a"), F.col("node").alias("b"))
-    across = near.join(head.toDF("a", "head_a"), "a").join(head.toDF("b", "head_b"), "b").select(F.col("head_a").alias("a"), F.col("head_b").alias("b"))
-    pairs = stored(_ordered(across.unionByName(within)).distinct(), "pairs")
+    pair = lambda first, second: (F.col(first).alias("a"), F.col(second).alias("b"))
+    # where a crowd was dealt over several tasks, the first ones of each are compared, too
+    leaders = meeting.where("share > 0 and before is null").withColumn("first", F.max("name").over(Window.partitionBy("element")))
+    near = _ordered(meeting.where("before is not null").select(*pair("first", "name"))
+                    .unionByName(meeting.where("before is not null").select(*pair("before", "name")))
+                    .unionByName(leaders.select(*pair("first", "name")))).distinct()
+    members = nodes.join(heads.select("group", "name", F.col("node").alias("head")), "group").select("node", "size", "name", "head")
+    head = heads.select("name", "node", "size")
+    across = (near.join(head.toDF("a", "head_a", "size"), "a").join(head.toDF("b", "head_b", "other_size"), "b")
+              .where(near_in_size).select(*pair("head_a", "head_b")))
+    pairs = stored(_ordered(across.unionByName(members.select(*pair("head", "node")))).distinct(), "pairs")
     links = _links(pairs, docs, nodes, words, percent)
 
-    # members of different components that still meet on an element, or have one prefix;
-    # what two similar sets share beyond their prefixes is less than what they must share
+    # members of different components that still meet on an element, or have one prefix
     parts = connected_components(links)
-    several = members.groupBy("group").count().where("count > 1").select("group")
-    shared = meeting.groupBy("group").agg(F.count("*").alias("shared")).join(several, "group", "left_anti")
-    spread = (meeting.select("element", "group").unionByName(several.select(F.col("group").alias("element"), "group"))
-              .join(members.join(shared, "group", "left").join(parts, "node", "left"), "group")
-              .select("element", "node", "size", F.coalesce("shared", "size").alias("shared"), F.coalesce("component", "node").alias("part")))
+    several = members.groupBy("name").count().where("count > 1").select("name")
+    placed = stored(members.join(parts, "node", "left").select("name", "node", "size", F.coalesce("component", "node").alias("part")), "placed-nodes")
+    spread = (meeting.select("element", "name", "at").unionByName(several.select(F.col("name").alias("element"), "name", F.lit(0).alias("at")))
+              .join(placed, "name").select("element", "node", "size", (F.col("size") - F.col("at")).alias("rest"), "part"))
     largest = (spread.groupBy("element", "part").agg(F.count("*").alias("n"))
                .groupBy("element").agg(F.count("*").alias("parts"), F.max_by("part", F.struct("n", "part")).alias("main"))
                .where("parts > 1").select("element", "main"))
     apart = stored(spread.join(largest, "element"), "apart")
-    enough = (f"least(shared, other_shared) > ceil({percent} * (size + other_size) / {100 + percent}) "
-              f"- ceil({percent} * greatest(size, other_size) / 100)")
+    # the first element that two sets share comes before all others that they share
+    enough = f"{100 + percent} * least(rest, other_rest) >= {percent} * (size + other_size)"
     across = (apart.where("part <> main").select("element", F.col("node").alias("a"), F.col("part").alias("other_part"),
-                                                 F.col("size").alias("other_size"), F.col("shared").alias("other_shared"))
+                                                 F.col("size").alias("other_size"), F.col("rest").alias("other_rest"))
               .join(apart.withColumnRenamed("node", "b"), "element").where("part <> other_part").where(near_in_size).where(enough))
     rest = stored(_ordered(across).distinct().join(pairs, ["a", "b"], "left_anti"), "other-pairs")
     parts = connected_components(links.unionByName(_links(rest, docs, nodes, words, percent)))
