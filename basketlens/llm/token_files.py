@@ -24,7 +24,7 @@ from basketlens.llm.wordhash import pieces
 
 BLOCK_TOKENS = 1 << 18
 #: Distinct parts of text whose ids a worker remembers; it looks up later ones each time anew.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 LIMIT_BITS = 18
 
 _BLOCK = "part int, before long, n_tokens long, doc_ids array<long>, lengths array<long>"
