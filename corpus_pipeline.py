@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -22,21 +23,27 @@ from basketlens.llm.toxicity import toxicity_scores, train
 from basketlens.session import shared_dir, table_path
 
 
+def _beside(docs: DataFrame, column: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a change that adds ``column``, and keep the documents' own column of that name instead."""
+    own = f"own {column}"
+    return change(docs.withColumnRenamed(column, own)).drop(column).withColumnRenamed(own, column).select(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose probability of being toxic is 0.3 or more; null and empty texts stay."""
     labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out(F.col("doc_id")))
     docs = docs.where("doc_id is not null")
-    return toxicity_scores(docs, train(docs, labels)).where("score < 0.3").select(*docs.columns)
+    return _beside(docs, "score", lambda named: toxicity_scores(named, train(docs, labels)).where("score < 0.3"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest doc_id of each group of near duplicates, and one row per doc_id.
 
-    Of rows that repeat a doc_id, the first by text and then by the other columns stays.
+    Of rows that repeat a doc_id, the first by text and then by the other columns as JSON stays.
     """
     repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    again = docs.join(repeated, "doc_id").groupBy("doc_id").agg(
-        F.min(F.struct("text", *(name for name in docs.columns if name not in ("doc_id", "text")))).alias("row")).select("doc_id", "row.*")
+    row = F.struct(*docs.columns)
+    again = (docs.join(repeated, "doc_id").groupBy("doc_id").agg(F.min_by(row, F.struct("text", F.to_json(row))).alias("row")).select("row.*"))
     docs = docs.join(repeated, "doc_id", "left_anti").unionByName(again).select(*docs.columns)
     copies = stored(near_duplicates(docs).where("doc_id <> component_id").select("doc_id"), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
@@ -51,7 +58,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tone down large sources: documents leave or repeat by Poisson draws, in random order."""
-    return mixed_sources(docs).select(*docs.columns)
+    return _beside(docs, "copy", mixed_sources)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
