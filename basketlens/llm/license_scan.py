@@ -145,11 +145,11 @@ def file_licenses(files: DataFrame, least_cosine: float = 0.75) -> DataFrame:
     best = stored(best.select("unit", "best"), "license-matches")
 
     # each file's own notice
-    rows = files.withColumns({"file_row": F.monotonically_increasing_id()}) if "file_row" not in files.columns else files
     kept = [name for name in files.columns if name != "text"]
+    rows = files.select(F.struct(*kept).alias("file"), F.monotonically_increasing_id().alias("file_row"), "path", "text")
     folder = F.when(F.col("path").contains("/"), F.regexp_replace("path", "/[^/]*$", "")).otherwise(F.lit(""))
     units = F.when(F.col("text").rlike(_MARKS), F.transform(_passages(F.col("text")), lambda passage: F.xxhash64(passage)))
-    light = stored(rows.select(F.struct(*kept).alias("file"), "file_row", F.when(F.col("path").isNotNull(), folder).alias("folder"),
+    light = stored(rows.select("file", "file_row", F.when(F.col("path").isNotNull(), folder).alias("folder"),
                                F.regexp_extract("path", "[^/]*$", 0).alias("base"), units.alias("units")), "license-files")
     own = (light.select("file_row", F.explode("units").alias("unit")).join(best, "unit")
            .groupBy("file_row").agg(F.min("best").alias("own")))

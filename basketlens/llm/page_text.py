@@ -30,21 +30,31 @@ _ARTICLE = frozenset(["article", "main"])
 _MARKED = frozenset("ad ads advert advertisement advertising sponsor sponsored promo banner menu nav navbar navigation breadcrumb "
                     "breadcrumbs sidebar footer header masthead cookie cookies consent notice popup modal overlay newsletter "
                     "subscribe share sharing social related comment comments disqus contentinfo complementary search login".split())
+#: Elements that end where the next one of their kind begins, and the elements that hold them.
+_ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
+_HOLDERS = frozenset("ul ol dl table".split())
 _SPACE = re.compile(r"\s+")
 
 
 class _Lines(HTMLParser):
-    """Collects the text of each block, with whether it stands inside an article."""
+    """Collects the text of each block, with whether it stands inside an article.
+
+    What an element drops is "all" of it, or, where only its names mark it, all but the articles in it:
+    such names may describe the layout around the main text.  These articles are "spared" for now.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # tag, dropped, inside an article
+        self.open: list[tuple[str, str, bool]] = []  # tag, what is dropped, inside an article
         self.lines: list[tuple[str, bool]] = []
+        self.spared: set[int] = set()
         self.text: list[str] = []
 
     def end_line(self) -> None:
         line = _SPACE.sub(" ", "".join(self.text)).strip()
         if line:
+            if self.open and self.open[-1][1] == "spared":
+                self.spared.add(len(self.lines))
             self.lines.append((line, bool(self.open) and self.open[-1][2]))
         self.text = []
 
@@ -58,13 +68,25 @@ class _Lines(HTMLParser):
             self.end_line()
             if self.open and self.open[-1][0] == "p":
                 self.open.pop()
+        for at in range(len(self.open) - 1, -1, -1) if tag in _ITEMS else ():
+            if self.open[at][0] in _ITEMS[tag]:
+                del self.open[at:]
+                break
+            if self.open[at][0] in _HOLDERS:
+                break
         if tag in _VOID:
             return
-        _, dropped, article = self.open[-1] if self.open else ("", False, False)
+        _, dropped, article = self.open[-1] if self.open else ("", "", False)
         names = {word for name, value in attrs if name in ("class", "id", "role") and value for word in re.split(r"[\s_-]+", value.lower())}
-        own = tag in _DROPPED or tag == "header" and not article or bool(names & _MARKED) and tag not in ("body", "html", *_ARTICLE)
-        if tag not in _INLINE or own:
-            self.open.append((tag, dropped or own, article or tag in _ARTICLE))
+        marked = bool(names & _MARKED)
+        if dropped == "all" or tag in _DROPPED or tag == "header" and not article:
+            now = "all"
+        elif marked and tag not in ("body", "html", *_ARTICLE):
+            now = "marked"
+        else:
+            now = "spared" if dropped == "marked" and tag in _ARTICLE and not marked else dropped
+        if tag not in _INLINE or now != dropped:
+            self.open.append((tag, now, article or tag in _ARTICLE))
 
     def handle_endtag(self, tag):
         if tag not in _INLINE and tag not in _VOID:
@@ -75,16 +97,21 @@ class _Lines(HTMLParser):
                 break
 
     def handle_data(self, data):
-        if not (self.open and self.open[-1][1]):
+        if not self.open or self.open[-1][1] in ("", "spared"):
             self.text.append(data)
 
 
 def text_lines(html: str | None) -> list[tuple[str, bool]]:
-    """The lines of a page that may be main text, and whether an article holds them."""
+    """The lines of a page that may be main text, and whether an article holds them.
+
+    Articles in elements marked as surroundings count only where the page has no other.
+    """
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
+    if any(article and at not in parser.spared for at, (_, article) in enumerate(parser.lines)):
+        return [line for at, line in enumerate(parser.lines) if at not in parser.spared]
     return parser.lines
 
 
