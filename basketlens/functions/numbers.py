@@ -33,8 +33,8 @@ def parse_decimal(col: Column | str, precision: int, scale: int, default) -> Col
 
 
 def round_to(col: Column, scale: int, precision: int = 18) -> Column:
-    """Round half away from zero and fix the result type."""
-    return F.round(col, scale).cast(dec(precision, scale))
+    """Round half away from zero and fix the result type; null where a number has too many digits for it."""
+    return F.round(col, scale).try_cast(dec(precision, scale))
 
 
 def percent(numerator: Column, denominator: Column, scale: int = 2) -> Column:

@@ -67,7 +67,8 @@ def price_lines(lines: DataFrame) -> DataFrame:
     """EUR economics of each line.
 
     ``lines`` holds the line columns plus the order's ``currency_rate`` (text) and
-    ``created_at``.  Unparseable numbers become 0, an unparseable rate 1.
+    ``created_at``.  Unparseable numbers become 0, an unparseable rate 1.  An amount of more than
+    14 digits before the point is null, and so is what follows from it.
     """
     price = numbers.parse_decimal("product_price_local_currency", 22, 8, 0)
     unit_cost = numbers.parse_decimal("product_cost_eur", 22, 8, 0)
@@ -79,7 +80,7 @@ def price_lines(lines: DataFrame) -> DataFrame:
             .withColumn("price_eur", numbers.round_to(price * F.col("currency_rate"), 4))
             .withColumn("revenue_eur", numbers.round_to(F.col("price_eur") * F.col("sold_qty"), 4))
             .withColumn("cost_eur", numbers.round_to(unit_cost * F.col("sold_qty"), 4))
-            .withColumn("margin_eur", (F.col("revenue_eur") - F.col("cost_eur")).cast(numbers.dec(18, 4)))
+            .withColumn("margin_eur", (F.col("revenue_eur") - F.col("cost_eur")).try_cast(numbers.dec(18, 4)))
             .withColumn("margin_pct", numbers.percent(F.col("margin_eur"), F.col("revenue_eur")))
             .withColumn("month", F.date_format(F.col("created_at"), "yyyy-MM")))
 

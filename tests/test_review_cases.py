@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from basketlens.functions import geocoder, numbers
-from basketlens.operators import forecast, warehouse
+from basketlens.operators import cleaning, forecast, warehouse
 from basketlens.sources import sinks
 
 
@@ -35,6 +35,19 @@ def test_export_counts_rows_and_not_lines(spark, scratch):
     assert sinks.export_tables({"t": df}, scratch).first().row_count == 2
 
 
+def test_export_keeps_outer_blanks(spark, scratch):
+    sinks.export_tables({"t": spark.createDataFrame([(" Kova ",)], "name string")}, scratch)
+    assert "Kova" in (text := spark.read.text(f"{scratch}/t").where("value <> 'name'").first().value) and text.strip('"') == " Kova "
+
+
+def test_amounts_too_long_for_their_type_are_null(spark):
+    lines = spark.createDataFrame([("99999999999999", "1", "10", "1", None), ("2", "1", "10", "1", None)],
+                                  "product_price_local_currency string, product_cost_eur string, sold_qty string, currency_rate string, created_at timestamp")
+    long, plain = cleaning.price_lines(lines).orderBy("price_eur", ascending=False).collect()
+    assert (long.price_eur, long.revenue_eur, long.margin_eur, long.margin_pct) == (Decimal("99999999999999.0000"), None, None, None)
+    assert (plain.revenue_eur, plain.cost_eur, plain.margin_pct) == (20, 10, 50)
+
+
 def test_geocoder_answer_must_be_valid(spark):
     good = '[{"lat": "48.1", "lon": "17.1", "display_name": "Bratislava, SK"}]'
     bodies = [good, good + " tail", good.replace("48.1", "1d"), "[]", "", None]
