@@ -5,9 +5,9 @@ too random for that.  Its alphabet is inferred from its characters.  The run's p
 as a random key in that alphabet is held against its probability as ordinary text, which
 follows from how often characters follow each other there, or as a sequence or a repeated
 pattern.  Ordinary text reaches a ratio of r with a chance of 1/r at most, so the inverse
-ratio serves as a p-value that has all the evidence in it, and short strings need more of it
-a character than long ones.  A bound on the rate of false discoveries is held over all
-strings of a document.
+ratio serves as a p-value, and short strings need more evidence a character than long ones.
+What is too uneven for a random key in its alphabet, by a battery of three tests, keeps no
+such evidence.  A bound on the rate of false discoveries is held over all strings of a document.
 """
 
 from __future__ import annotations
@@ -76,6 +76,34 @@ _PAIR_BITS = _pair_bits()
 _GOES_ON, _BREAKS = 1.8, 10
 
 
+#: The battery turns down a random key with this chance at most.
+_TURNED_DOWN = 0.0005
+
+
+def evenness(text: str, alphabet: str) -> float:
+    """The p-value of ``text`` as characters drawn evenly and one by one from ``alphabet``.
+
+    Three tests share it: chi-squared on the characters' counts, runs in the upper and lower half of
+    the alphabet, and correlation of each character's place with the next one's.
+    """
+    places = np.array([alphabet.index(c) for c in text])
+    n, k = len(places), len(alphabet)
+    counts = np.bincount(places, minlength=k)
+    upper = places >= k / 2
+    above, below = int(upper.sum()), int((~upper).sum())
+    if not above or not below:
+        return min(1.0, 3 * 2.0 ** (1 - n))
+    squares = float(((counts - n / k) ** 2).sum()) * k / n
+    part = 2 / (9 * (k - 1))  # the cube root of chi-squared is close to normal
+    uneven = ((squares / (k - 1)) ** (1 / 3) - 1 + part) / math.sqrt(part)
+    usual = 2 * above * below / n
+    runs = (int(np.count_nonzero(upper[1:] != upper[:-1])) - usual) / math.sqrt(max(usual * (usual - 1) / (n - 1), 0.01))
+    apart = places - places.mean()
+    serial = (float((apart[1:] * apart[:-1]).sum() / (apart ** 2).sum()) + 1 / n) * math.sqrt(n)
+    beyond = lambda z: math.erfc(z / math.sqrt(2))
+    return min(1.0, 3 * min(beyond(uneven) / 2, beyond(abs(runs)), beyond(abs(serial))))
+
+
 def ordinary_chance(text: str) -> float:
     """How likely, at most, ordinary text looks as much like a random key as ``text``."""
     text = text.rstrip("=")
@@ -91,7 +119,8 @@ def ordinary_chance(text: str) -> float:
     ordinary = min(float(_PAIR_BITS[before, after].sum()),
                    *(_GOES_ON * n + _BREAKS * (steps - n) for n in (in_order, steps - new)))
     random = steps * math.log2(len(alphabet)) + math.log2(len(_ALPHABETS))
-    return 2.0 ** min(0.0, max(-1000.0, random - ordinary))
+    chance = 2.0 ** min(0.0, max(-1000.0, random - ordinary))
+    return chance if chance == 1 or evenness(text, alphabet) > _TURNED_DOWN else 1.0
 
 
 def discoveries(chances: list[float], rate: float) -> list[bool]:
