@@ -32,14 +32,19 @@ _BLOCK = "part int, before long, n_tokens long, doc_ids array<long>, lengths arr
 
 #: Words in Latin letters, with or without a tail of ASCII punctuation other than the apostrophe.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+_SPLIT_PROBES = ["two words", "Two\nlines.", " a  b ", "in the end, of the day", "x = 1\n\n  y"]
 _PROBES = ["Word", "word.", "É", "größe", "Año,", "ça!?", "x***", "straße_", "Ünï&&&", "a-", "THE", "ÿ<"]
 
 
+def _parts(text: str) -> list[str]:
+    return list(filter(None, text.replace("\n", " ").split(" ")))
+
+
 class _Encoder(dict):
     """Ids of texts, looked up by what stands between blanks and line feeds.
 
-    No token reaches over a blank or a line feed, and normalisation treats characters alone,
-    so a text's ids are those of its parts.  Each distinct part is encoded once.  Plain words
+    Where no token reaches over a blank or a line feed, a text's ids are those of its parts, and
+    each distinct part is encoded once.  A tokenizer for which a few probes show otherwise gets whole texts.  Plain words
     go straight to the tokenizer's model, which spares them its patterns; this is only done
     where it gives the same ids on a few probes.
     """
@@ -47,6 +52,7 @@ class _Encoder(dict):
     def __init__(self, path: str, end_id: int):
         self.tokenizer = Tokenizer.from_file(path)
         self.end_id = end_id
+        self.by_parts = all(list(chain.from_iterable(self._slow_ids(_parts(x)))) == self._slow_ids([x])[0] for x in _SPLIT_PROBES)
         self.plain = False
         if self.tokenizer.pre_tokenizer is not None:
             letters = {c for c in map(chr, range(0x21, 0x100)) if _PLAIN.fullmatch("a" + c) or _PLAIN.fullmatch(c)}
@@ -78,10 +84,13 @@ class _Encoder(dict):
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text closed by the end id, and the number of ids per text."""
+        if not self.by_parts:
+            whole = [[*ids, self.end_id] for ids in self._slow_ids([text or "" for text in texts])]
+            return np.fromiter(chain.from_iterable(whole), np.uint32), np.fromiter(map(len, whole), np.int64)
         numbers, parts = [], []
         for text in texts:
             before = len(numbers)
-            numbers.extend(map(self.__getitem__, filter(None, (text or "").replace("\n", " ").split(" "))))
+            numbers.extend(map(self.__getitem__, _parts(text or "")))
             numbers.append(0)
             parts.append(len(numbers) - before)
         known, new_parts, self.pending = len(self.starts), self.pending, []
