@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from basketlens.llm import vector_search
 from basketlens.llm.queries import most_similar_vectors
 from basketlens.llm.vector_search import top_products
 
@@ -29,3 +30,16 @@ def test_vectors_that_are_not_finite_take_no_part(spark, scratch):
     spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
     got = [(r.query_id, r.vec_id) for r in most_similar_vectors(spark, scratch).orderBy("query_id", "rank").collect()]
     assert {q for q, _ in got} == {0} and len(got) == 10 and all(v < 20 for _, v in got)
+
+
+def test_copies_of_the_queries_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BUCKET_ROWS", 3)
+    monkeypatch.setattr(vector_search, "SLOTS_PER_CORE", 1)
+    vectors = {i: [float(i % 11 - 5), float(i % 7 - 3)] for i in range(200)}
+    df = spark.createDataFrame([*vectors.items()], "vec_id long, vector array<double>")
+    found = top_products(df, df.where("vec_id % 50 = 0"), k=4)
+    assert "Broadcast" not in found._jdf.queryExecution().sparkPlan().toString()
+    got = {}
+    for r in found.orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((-r.score, r.vec_id))
+    assert got == {q: sorted((-int(np.dot(vectors[q], v)), i) for i, v in vectors.items() if i != q)[:4] for q in (0, 50, 100, 150)}
