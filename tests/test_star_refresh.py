@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from basketlens.operators import warehouse
+from basketlens.sources import parts
 from basketlens.plans import refresh
 from basketlens.sources import incremental, parts
 from tests.shop_tables import table, write_tables
@@ -106,3 +107,9 @@ def test_one_changed_order_rewrites_one_bucket(spark, tmp_path):
 def test_refresh_without_rows(spark, tmp_path):
     empty = write_tables(spark, tmp_path / "none")
     assert refresh.star_schema_refresh_job(spark, empty, out_dir=str(tmp_path / "star")).count() == 0
+
+
+def test_differing_rows(spark):
+    one, other = (spark.createDataFrame(rows, "a int, b string") for rows in (
+        [(1, None), (1, None), (2, "x"), (3, "y")], [(1, None), (2, "x"), (4, None), (4, None)]))
+    assert sorted(r.a for r in parts.differing(one, other).collect()) == [1, 3, 4]
