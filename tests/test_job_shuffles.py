@@ -43,3 +43,12 @@ def test_bad_and_good_lines_come_from_one_pass(spark, shop, scratch, plans):
     assert "Join" not in plans["accepted"] + plans["quarantine"]
     assert sorted((r.row_position, r.reason) for r in bad.collect()) == [(4, "repeated_key"), (5, "null_product"), (6, "orphan_order")]
     assert spark.read.parquet(f"{scratch}/accepted").count() == 4
+
+
+def test_csv_lines_meet_their_orders_once(spark, shop, scratch):
+    s = SalesInputs(spark, shop)
+    for name, df in (("orders", s.orders), ("items", s.items)):
+        df.drop("row_position").coalesce(1).write.option("header", True).csv(f"{scratch}/{name}")
+    lines = jobs.sales_csv_cleaning_job(spark, f"{scratch}/orders", f"{scratch}/items", f"{scratch}/out")
+    assert "Join" not in plan(lines)
+    assert {r.pk_sales_order_item: r.postal_code_clean for r in lines.collect()} == {"l1": "1011", "l2": "1011", "l3": "01001", "l4": "01001", "l6": None}
