@@ -52,3 +52,21 @@ def test_csv_lines_meet_their_orders_once(spark, shop, scratch):
     lines = jobs.sales_csv_cleaning_job(spark, f"{scratch}/orders", f"{scratch}/items", f"{scratch}/out")
     assert "Join" not in plan(lines)
     assert {r.pk_sales_order_item: r.postal_code_clean for r in lines.collect()} == {"l1": "1011", "l2": "1011", "l3": "01001", "l4": "01001", "l6": None}
+
+
+def test_sales_tables_count_orders_without_their_keys(spark, shop, scratch, plans):
+    jobs.write_sales_tables(spark, shop, scratch, min_orders=1)
+    assert "distinct" not in plans["monthly_margin"] + plans["top_products"]
+    assert not any("product_price" in step for step in plans["_cleaning_report"].splitlines() if "Relation" not in step)
+    lines = SalesInputs(spark, shop).lines
+    for name, want in (("monthly_margin", reports.monthly_margin_detail(lines)), ("top_products", reports.product_impact(lines, 1))):
+        assert sorted(spark.read.parquet(f"{scratch}/{name}").collect()) == sorted(want.collect())
+    found = {r.metric: int(r.value) for r in spark.read.parquet(f"{scratch}/_cleaning_report").collect()}
+    assert (found["duplicate_orders"], found["duplicate_items"], found["null_products"], found["lines"]) == (1, 1, 1, 5)
+
+
+def test_order_marks_prefer_paid_lines(spark):
+    rows = [("o", "a", 0), ("o", "a", 2), ("o", "a", 3), ("o", "b", 0), ("p", "a", None), (None, "a", 1)]
+    marked = cleaning.mark_order_products(spark.createDataFrame(rows, "fk_sales_order string, fk_item string, price_eur int"))
+    got = sorted((r.fk_sales_order, r.fk_item, bool(r.price_eur)) for r in marked.where("first_in_order").collect())
+    assert got == [("o", "a", True), ("o", "b", False), ("p", "a", False)]
