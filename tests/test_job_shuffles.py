@@ -70,3 +70,8 @@ def test_order_marks_prefer_paid_lines(spark):
     marked = cleaning.mark_order_products(spark.createDataFrame(rows, "fk_sales_order string, fk_item string, price_eur int"))
     got = sorted((r.fk_sales_order, r.fk_item, bool(r.price_eur)) for r in marked.where("first_in_order").collect())
     assert got == [("o", "a", True), ("o", "b", False), ("p", "a", False)]
+
+
+def test_margin_report_is_computed_once(spark, shop, scratch, plans):
+    jobs.sales_sql_reports_job(spark, shop, scratch)
+    assert "price_eur" not in plans["margin_alert_sql"]
