@@ -6,7 +6,6 @@ from decimal import Decimal
 import pytest
 
 from basketlens.operators import warehouse
-from basketlens.sources import parts
 from basketlens.plans import refresh
 from basketlens.sources import incremental, parts
 from tests.shop_tables import table, write_tables
