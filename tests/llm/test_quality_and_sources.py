@@ -82,3 +82,13 @@ def test_source_divergence_matches_brute_force(spark, monkeypatch, postings):
 
 def test_source_divergence_without_documents(spark):
     assert source_divergence.source_divergence(spark.createDataFrame([], "text string, lang string, source string")).count() == 0
+
+
+def test_terms_are_counted_in_one_order(monkeypatch):
+    monkeypatch.setattr(source_divergence, "_PIECE", 8)
+    counts, with_term = Counter(), Counter()
+    for text in ("Sun and the SUN and stone", "", "the river 2 the sun", "märz"):
+        source_divergence._count_terms(text.encode(), counts, with_term)
+    assert list(counts) == list(with_term)
+    assert counts == {b"sun": 3, b"and": 2, b"the": 3, b"stone": 1, b"river": 1, "märz".encode(): 1}
+    assert with_term == {b"sun": 2, b"and": 1, b"the": 2, b"stone": 1, b"river": 1, "märz".encode(): 1}
