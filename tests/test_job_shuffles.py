@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from basketlens.operators import cleaning, reports
+from basketlens.operators import cleaning, quality, reports
 from basketlens.plans import jobs
 from basketlens.plans.inputs import SalesInputs
 from basketlens.sources import sinks
@@ -65,6 +65,23 @@ def test_sales_tables_count_orders_without_their_keys(spark, shop, scratch, plan
     assert (found["duplicate_orders"], found["duplicate_items"], found["null_products"], found["lines"]) == (1, 1, 1, 5)
 
 
+def test_sales_run_compares_line_records_where_their_order_lies(spark, tmp_path, scratch, plans):
+    day = "2024-01-0{} 10:00:00"
+    orders = [("o1", day.format(1), "HU", "1011", "EUR", "1"), ("o2", day.format(2), "SK", "010 01", "EUR", "2"), ("o1", day.format(3), "HU", None, "EUR", "3")]
+    # made-up records: repeated, moved to another order, without order, without product, and one line sent very often
+    items = [("l1", "o1", "0aff", "10", "5", "1"), ("l1", "o1", "0aff", "11", "5", "1"), ("l2", "o2", "0AFF", "10", "5", "1"), ("l2", "o1", "B", "7", "5", "1"),
+             ("l3", None, "abc", "3", "1", "1"), ("l3", "o1", "abc", "4", "1", "1"), ("l4", "o2", None, "4", "1", "1"), ("l4", "o2", "B", "4", "1", "1"),
+             ("l5", "gone", "", "4", "1", "1"), ("l6", None, "12\n", "4", "1", "1"), *[("l7", "o2", "ab", str(n), "1", "1") for n in range(1, 150)]]
+    shop = write_tables(spark, tmp_path, sales_order=orders, sales_order_item=items)
+    jobs.write_sales_tables(spark, shop, scratch, min_orders=1)
+    assert "Aggregate [fk_sales_order" in plans["items_clean"]
+    s = SalesInputs(spark, shop)
+    want = s.lines
+    assert sorted(map(str, spark.read.parquet(f"{scratch}/items_clean").select(*want.columns).collect())) == sorted(map(str, want.collect()))
+    found = spark.read.parquet(f"{scratch}/_cleaning_report").collect()
+    assert sorted(map(str, found)) == sorted(map(str, quality.cleaning_report(s.orders, s.items, s.enriched, want).collect()))
+
+
 def test_order_marks_prefer_paid_lines(spark):
     rows = [("o", "a", 0), ("o", "a", 2), ("o", "a", 3), ("o", "b", 0), ("p", "a", None), (None, "a", 1)]
     marked = cleaning.mark_order_products(spark.createDataFrame(rows, "fk_sales_order string, fk_item string, price_eur int"))
